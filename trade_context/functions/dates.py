@@ -20,8 +20,22 @@ def lenient_trade_day(text: Column | str) -> Column:
     Month 1..12 and day 1..31 are required; a day past the end of its month rolls into the next month, so
     2021-02-30 is 2021-03-02 and 2021-04-31 is 2021-05-01. Any other text, empty or null gives null.
     Reading the column as a DateType would drop the rolled days and misread '20210730' as a day count.
+
+    Well-formed 'yyyy-MM-dd' text, nearly every row, takes a strict date parse; only the rest pays for the
+    pattern match and the roll-over arithmetic.
     """
     text = F.col(text) if isinstance(text, str) else text
+    well_formed = (
+        (F.length(text) == 10)
+        & (F.substring(text, 5, 1) == "-")
+        & (F.substring(text, 8, 1) == "-")
+        & (F.substring(text, 1, 4) != "0000")
+    )
+    strict = F.when(well_formed, F.try_to_date(text, "yyyy-MM-dd"))
+    return F.coalesce(strict, _rolled_trade_day(text))
+
+
+def _rolled_trade_day(text: Column) -> Column:
     year = F.regexp_extract(text, TRADE_DAY_PATTERN, 1).try_cast("int")
     month = F.regexp_extract(text, TRADE_DAY_PATTERN, 2).try_cast("int")
     day = F.regexp_extract(text, TRADE_DAY_PATTERN, 3).try_cast("int")

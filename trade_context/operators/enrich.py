@@ -66,7 +66,12 @@ def build_profiles(
     ytd_start=None,
     custom: Sequence[Metric] = (),
 ) -> Profiles:
-    """Aggregate the history into the profiles an enrichment with these settings needs, and no more."""
+    """Aggregate the history into the profiles an enrichment with these settings needs, and no more.
+
+    Each profile is one partial-then-final aggregate over the history, pruned to the columns its metrics read and
+    filtered to its widest lookback before the shuffle. On a history table partitioned by trade day, that filter
+    prunes partitions, so a profile reads about a year of history however long the history is.
+    """
     groups = MetricGroup.from_mask(int(metrics))
     custom = tuple(custom)
     pair_groups = groups & PAIR_GROUPS

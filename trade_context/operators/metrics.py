@@ -146,33 +146,32 @@ def _custom_parts(v: Valuation, metrics: Sequence[Metric]) -> tuple[list[Column]
     return aggs, finish, used
 
 
-def _profile(
+def _all_not_null(cols: Sequence[str]) -> Column:
+    cond = F.col(cols[0]).isNotNull()
+    for c in cols[1:]:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
+def _grouped(
     history: DataFrame,
     keys: tuple[str, ...],
     v: Valuation,
     aggs: list[Column],
-    finish: dict[str, Column],
     used: list[Lookback],
     *,
+    required: Sequence[str],
     all_keys: bool,
 ) -> DataFrame:
-    rows = history.where(_all_not_null(keys))
+    rows = history.where(_all_not_null(required))
     if not all_keys:
-        # Only trades inside the widest lookback can count; filtering first keeps them out of the shuffle.
+        # Only trades inside the widest lookback can count; filtering first keeps the rest out of the shuffle.
         day = F.col("trade_date")
         cond = day >= v.earliest(used)
         if v.point_in_time:
             cond = cond & (day <= v.as_of)
         rows = rows.where(cond)
-    grouped = rows.groupBy(*keys).agg(*aggs)
-    return grouped.select(*keys, *[expr.alias(name) for name, expr in finish.items()])
-
-
-def _all_not_null(cols: Sequence[str]) -> Column:
-    cond = F.col(cols[0]).isNotNull()
-    for c in cols[1:]:
-        cond = cond & F.col(c).isNotNull()
-    return cond
+    return rows.groupBy(*keys).agg(*aggs)
 
 
 def pair_profile(
@@ -196,7 +195,8 @@ def pair_profile(
     c_aggs, c_finish, c_used = _custom_parts(v, [m for m in custom if m.keys == "pair"])
     if not aggs and not c_aggs:
         raise ValueError("no pair metric selected")
-    return _profile(history, PAIR_KEYS, v, aggs + c_aggs, {**finish, **c_finish}, used + c_used, all_keys=all_pairs)
+    grouped = _grouped(history, PAIR_KEYS, v, aggs + c_aggs, used + c_used, required=PAIR_KEYS, all_keys=all_pairs)
+    return grouped.select(*PAIR_KEYS, *[e.alias(n) for n, e in {**finish, **c_finish}.items()])
 
 
 def instrument_profile(
@@ -207,7 +207,8 @@ def instrument_profile(
     custom: Sequence[Metric] = (),
     liquidity: bool = True,
 ) -> DataFrame:
-    """Liquidity (quantity over the past month across all entities) and instrument-keyed custom metrics."""
+    """Liquidity (quantity over the past month across all entities) and instrument-keyed custom metrics,
+    aggregated straight from the history by instrument."""
     v = Valuation.of(as_of, point_in_time=point_in_time)
     aggs, finish, used = [], {}, []
     if liquidity:
@@ -217,7 +218,10 @@ def instrument_profile(
     c_aggs, c_finish, c_used = _custom_parts(v, [m for m in custom if m.keys == "instrument"])
     if not aggs and not c_aggs:
         raise ValueError("no instrument metric selected")
-    return _profile(history, INSTRUMENT_KEYS, v, aggs + c_aggs, {**finish, **c_finish}, used + c_used, all_keys=False)
+    grouped = _grouped(
+        history, INSTRUMENT_KEYS, v, aggs + c_aggs, used + c_used, required=INSTRUMENT_KEYS, all_keys=False
+    )
+    return grouped.select(*INSTRUMENT_KEYS, *[e.alias(n) for n, e in {**finish, **c_finish}.items()])
 
 
 def metric_default(name: str) -> Column:
