@@ -45,10 +45,17 @@ def number_in_order(df: DataFrame, order: Sequence[Column | str], name: str = "p
     """Number the rows 1, 2, ... in a global order without moving them to one task.
 
     The rows are range-partitioned and sorted, each row takes its place within its partition, and the row counts
-    of the (few) partitions give each partition's offset. The sorted rows are checkpointed first, so both passes
-    read the same order; this needs the session's checkpoint folder.
+    of the (few) partitions give each partition's offset. Rows equal in every order column are interchangeable, so a
+    per-row tiebreak spreads even a huge group of copies over many range partitions. The sorted rows are
+    checkpointed first, so both passes read the same order; this needs the session's checkpoint folder.
     """
-    sorted_rows = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()).checkpoint(eager=True)
+    tiebroken = df.withColumn("_tiebreak", F.monotonically_increasing_id())
+    sorted_rows = (
+        tiebroken.orderBy(*order, "_tiebreak")
+        .drop("_tiebreak")
+        .withColumn("_mid", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
     part = F.shiftright(F.col("_mid"), _PARTITION_SHIFT)
     local = F.col("_mid").bitwiseAND(F.lit((1 << _PARTITION_SHIFT) - 1))
     counts = sorted_rows.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))

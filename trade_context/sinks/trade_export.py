@@ -23,9 +23,12 @@ def write_trade_reports(reports: DataFrame, path: str, *, chronological: bool =
     """Write reports as JSON-lines text files readable by the trade line loader.
 
     With ``chronological`` the lines are range-partitioned and sorted by transaction time, then report id, so the
-    files read in part order are in time order; no single task holds the whole history.
+    files read in part order are in time order; no single task holds the whole history, and a per-row tiebreak
+    spreads resent copies of one report over many tasks.
     """
     lines = reports
     if chronological:
-        lines = lines.orderBy(F.col("transact_time").asc(), F.col("trade_report_id").asc())
+        lines = lines.withColumn("_tiebreak", F.monotonically_increasing_id()).orderBy(
+            F.col("transact_time").asc(), F.col("trade_report_id").asc(), F.col("_tiebreak")
+        )
     lines.select(trade_report_line(reports).alias("value")).write.mode(mode).text(path)
