@@ -78,6 +78,7 @@ LINES = [
     (7, "{'TraderId':1,'EntityId':", REJECTED),
     (8, "{'TraderId':1}{'TraderId':2}", REJECTED),
     (9, "{'SecurityId':'lower-case key'}", LOADED),
+    (10, "{TraderId: 1, SecurityID: 'bare names'}", REJECTED),
 ]
 
 
@@ -86,7 +87,7 @@ def test_trade_line_status(spark):
     got = {r.line_id: r.load_status for r in parse_trade_lines(df).collect()}
     assert got == {i: s for i, _, s in LINES}
     summary = load_summary(df).first()
-    assert (summary.record_count, summary.rejected_count) == (4, 3)
+    assert (summary.record_count, summary.rejected_count) == (4, 4)
     assert summary.schema == (
         "struct<line_id:bigint,trader_id:bigint,entity_id:bigint,instrument_id:string,qty:bigint,price:double,"
         "trade_date:date,currency:string,side:int>"

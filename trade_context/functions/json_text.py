@@ -16,12 +16,9 @@ from pyspark.sql import types as T
 END_MARKER_FIELD = "__end_of_record__"
 _END_MARKER = '{"' + END_MARKER_FIELD + '":1}'
 
-# Reader options: single-quoted names and strings, bare names.
-LENIENT_JSON_OPTIONS = {
-    "allowSingleQuotes": "true",
-    "allowUnquotedFieldNames": "true",
-    "mode": "PERMISSIVE",
-}
+# Reader options: single-quoted names and strings; bare names only where asked for.
+QUOTED_JSON_OPTIONS = {"allowSingleQuotes": "true", "allowUnquotedFieldNames": "false", "mode": "PERMISSIVE"}
+LENIENT_JSON_OPTIONS = {**QUOTED_JSON_OPTIONS, "allowUnquotedFieldNames": "true"}
 
 
 def text_fields_schema(names: list[str]) -> T.StructType:
@@ -34,16 +31,17 @@ def is_blank(text: Column) -> Column:
     return F.coalesce(text.rlike(r"^\s*$"), F.lit(True))
 
 
-def parse_one_object(text: Column, field_names: list[str]) -> tuple[Column, Column]:
+def parse_one_object(text: Column, field_names: list[str], *, bare_names: bool = False) -> tuple[Column, Column]:
     """Read ``text`` as one JSON object with the given fields, each as text.
 
     Returns ``(ok, fields)``: ``ok`` is true only when the whole text is exactly one JSON object (single or double
-    quotes, bare names allowed); ``fields`` is a struct of the named fields as raw text, matched by exact name.
-    A missing field or a JSON null is null; unknown fields are ignored.
+    quotes; unquoted names too with ``bare_names``); ``fields`` is a struct of the named fields as raw text, matched
+    by exact name. A missing field or a JSON null is null; unknown fields are ignored.
     """
     element = T.StructType(text_fields_schema(field_names).fields + [T.StructField(END_MARKER_FIELD, T.IntegerType())])
     wrapped = F.concat(F.lit("["), text, F.lit("," + _END_MARKER + "]"))
-    parsed = F.from_json(wrapped, T.ArrayType(element), LENIENT_JSON_OPTIONS)
+    options = LENIENT_JSON_OPTIONS if bare_names else QUOTED_JSON_OPTIONS
+    parsed = F.from_json(wrapped, T.ArrayType(element), options)
     first = parsed.getItem(0)
     ok = (
         text.rlike(r"^\s*\{")

@@ -74,10 +74,12 @@ def synthetic_trades(
     end: dt.datetime,
     min_trades: int = 1,
     max_trades: int = 15,
+    priced_only: bool = True,
 ) -> DataFrame:
     """Seeded synthetic trade capture reports for the grid of ``counterparties`` x ``instruments``.
 
-    Every grid row with a price gets between ``min_trades`` and ``max_trades - 1`` trades. Each trade keeps its
+    Every grid row with a price (every row, when ``priced_only`` is off; an unreadable price then gives no trade
+    price) gets between ``min_trades`` and ``max_trades - 1`` trades. Each trade keeps its
     row's trader, entity and ISIN; quantity is 50,000 times 1..10; price is the row's price plus an offset in
     [-0.5, 0.5], truncated toward zero to 3 decimals; the time is uniform over the 365 days up to ``end`` (UTC),
     written as 'yyyyMMdd-HH:mm:ss' with its 'yyyy-MM-dd' day; side is 1 or 2 with even odds; currency is EUR.
@@ -91,7 +93,9 @@ def synthetic_trades(
         instruments.select("isin", "price"), [F.col("isin").asc(), F.col("price").asc_nulls_last()], "inst_pos"
     )
     n_inst = inst.count()
-    grid = cp.crossJoin(broadcast_if_small(inst)).where(F.col("price").isNotNull())
+    grid = cp.crossJoin(broadcast_if_small(inst))
+    if priced_only:
+        grid = grid.where(F.col("price").isNotNull())
     row_key = [F.col("trader_id"), F.col("isin"), F.col("inst_pos")]
     span = max_trades - min_trades
     grid = grid.withColumn("_n", F.lit(min_trades) + _draw(seed, row_key, "count", span))

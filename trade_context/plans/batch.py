@@ -480,6 +480,7 @@ def synthetic_trade_generation(spark: SparkSession, tables_dir: str) -> DataFram
         first_instruments(inst, SYNTHETIC_DIMENSION_ROWS),
         seed=SYNTHETIC_SEED,
         end=SYNTHETIC_END,
+        priced_only=False,
     )
     path = new_run_folder(spark, "synthetic_trade_generation") + "/trades"
     write_trade_reports(trades, path)

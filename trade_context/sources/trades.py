@@ -46,7 +46,7 @@ def parse_trade_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
     """Parse JSON export lines into the 15 report fields plus a ``load_status`` column.
 
     ``load_status`` is ``blank`` for empty or white-space text, ``loaded`` when the text is exactly one JSON object
-    (single or double quotes), and ``rejected`` otherwise (truncated objects, comment text, junk). Fields are
+    (names and strings in single or double quotes), and ``rejected`` otherwise (truncated objects, comment text, junk). Fields are
     matched by exact wire key, so a line keyed ``SecurityId`` has a null security id. A value that does not fit its
     type is null. Input columns are kept.
     """
