@@ -189,7 +189,10 @@ def running_sums_at_probes(
     probes = keys.select(
         *key_cols, "as_of", F.explode(_probe_days(F.col("as_of"), kinds, point_in_time, ytd_start)).alias("p")
     ).select(*key_cols, "as_of", F.col("p.kind").alias("kind"), F.col("p.trade_date").alias("trade_date"))
-    days = daily.select(*key_cols, "trade_date", *measures)
+    # Only the days of keys that are asked about matter; a small set of keys (one micro-batch) is broadcast here,
+    # so the window never sorts the whole history's days.
+    asked = keys.select(*key_cols).distinct()
+    days = daily.select(*key_cols, "trade_date", *measures).join(asked, on=key_cols, how="left_semi")
     both = days.unionByName(probes, allowMissingColumns=True)
     # Peers on the same day are inside a RANGE frame, so a probe sees every trade of its own day.
     w = Window.partitionBy(*key_cols).orderBy("trade_date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
