@@ -49,3 +49,9 @@ def test_replay_window_is_clustered_by_pair(spark, data_root):
     plan = _plan(batch.rfq_replay_as_of(spark, str(data_root / "sf0.001")))
     assert "Window" in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_landed_history_enrichment_prunes_day_partitions(spark, data_root):
+    plan = _plan(batch.rfq_enrich_from_landed_history(spark, str(data_root / "sf0.001")))
+    assert "PartitionFilters: [isnotnull(trade_date" in plan
+    assert "trade_date#" in plan and ">= 2020-11-30)" in plan

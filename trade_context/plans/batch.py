@@ -117,6 +117,17 @@ def rfq_replay_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich_as_of(reqs, trade_history(spark, tables_dir), "request_date", point_in_time=True)
 
 
+def rfq_enrich_from_landed_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request with the twelve metrics, read from the trade history landed as a table partitioned by trade
+    day. Each profile's lookback filter prunes day partitions, so the enrichment reads about a year of history
+    however long the landed history grows; results equal the enrichment from the reports."""
+    history = trade_history(spark, tables_dir)
+    path = new_run_folder(spark, "rfq_enrich_from_landed_history") + "/history"
+    write_history_table(history, path)
+    landed = read_history_table(spark, path, history.schema)
+    return enrich(_request_keys(spark, tables_dir), landed, as_of=VALUATION_DATE)
+
+
 def rfq_enrich_selected_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests with only the volume, liquidity and bias groups (mask 13); other metrics are absent."""
     return enrich(
