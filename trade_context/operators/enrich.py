@@ -46,9 +46,14 @@ class Profiles:
     custom: tuple[Metric, ...] = ()
 
     def persist(self) -> Profiles:
-        for df in (self.pair, self.instrument):
-            if df is not None:
-                df.persist()
+        """Cache the profiles hash-partitioned by their join keys (``spark.sql.shuffle.partitions`` ways), so a
+        stream joining them every micro-batch shuffles only the batch's own rows, never the profiles again."""
+        if self.pair is not None:
+            n = int(self.pair.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            self.pair = self.pair.repartition(n, *PAIR_KEYS).persist()
+        if self.instrument is not None:
+            n = int(self.instrument.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            self.instrument = self.instrument.repartition(n, *INSTRUMENT_KEYS).persist()
         return self
 
     def unpersist(self) -> None:
