@@ -5,7 +5,7 @@ in which direction each counterparty has traded each instrument lately, and how
 valuation date or at each request's own date, for tables and for streams.
 """
 
-from trade_context.operators.enrich import enrich, enrich_as_of
+from trade_context.operators.enrichment import enrich, enrich_as_of
 from trade_context.operators.metrics import Metric, MetricGroup
 
 __all__ = ["Metric", "MetricGroup", "enrich", "enrich_as_of"]

@@ -1,6 +1,6 @@
 """DataFrame operators: selections, metrics, enrichment, roll-ups, rankings, quality and synthetic data."""
 
-from trade_context.operators.enrich import (
+from trade_context.operators.enrichment import (
     Profiles,
     apply_profiles,
     build_profiles,

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from trade_context.functions.dates import Lookback, as_date_column
 from trade_context.functions.numeric import buy_percentage
-from trade_context.operators.enrich import instrument_day_rollup, pair_day_rollup
+from trade_context.operators.enrichment import instrument_day_rollup, pair_day_rollup
 from trade_context.operators.metrics import Valuation
 
 

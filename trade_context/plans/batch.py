@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trade_context.functions.dates import Lookback, utc_day
-from trade_context.operators.enrich import enrich, enrich_as_of
+from trade_context.operators.enrichment import enrich, enrich_as_of
 from trade_context.operators.history import (
     most_frequent_key,
     trade_side_flags,
