@@ -54,3 +54,13 @@ def test_laws_hold(spark, data_root):
         | ~F.col("buy_pct_month").between(0, 100)
     )
     assert broken.count() == 0
+
+
+def test_one_date_enrichment_does_not_depend_on_partitioning(spark, data_root):
+    tables = str(data_root / "odd")
+    history = trade_history(spark, tables)
+    reqs = spark.read.parquet(f"{tables}/quote_requests.parquet").select("rfq_id", "entity_id", "instrument_id")
+    as_of = dt.date(2021, 11, 30)
+    one = enrich(reqs.coalesce(1), history.coalesce(1), as_of=as_of)
+    many = enrich(reqs.repartition(11), history.repartition(23), as_of=as_of)
+    assert rows_multiset(one.collect()) == rows_multiset(many.collect())
