@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -337,13 +338,16 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trade_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load trade export lines into the history: one row per line that is one JSON object. The history lands as a
     Parquet table and unreadable lines in a quarantine table; the landed history is returned."""
-    parsed = parse_trade_lines(_lines(spark, tables_dir))
+    # Both outputs come from one parse of the lines; the parsed rows are kept (spilling to disk) between the writes.
+    parsed = parse_trade_lines(_lines(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
     run = new_run_folder(spark, "trade_history_load")
-    history = history_from_parsed_lines(parsed, keep=("line_id",))
-    history.write.parquet(f"{run}/history")
-    parsed.where(F.col("load_status") == "rejected").select("line_id", "file_name", "line").write.parquet(
-        f"{run}/rejects"
-    )
+    try:
+        history_from_parsed_lines(parsed, keep=("line_id",)).write.parquet(f"{run}/history")
+        parsed.where(F.col("load_status") == "rejected").select("line_id", "file_name", "line").write.parquet(
+            f"{run}/rejects"
+        )
+    finally:
+        parsed.unpersist()
     return spark.read.parquet(f"{run}/history")
 
 
