@@ -56,6 +56,14 @@ class Profiles:
             self.instrument = self.instrument.repartition(n, *INSTRUMENT_KEYS).persist()
         return self
 
+    def materialize(self) -> Profiles:
+        """Fill the caches now, with one aggregation of the history each, before several consumers (streaming
+        queries started together) would each compute them."""
+        for df in (self.pair, self.instrument):
+            if df is not None:
+                df.count()
+        return self
+
     def unpersist(self) -> None:
         for df in (self.pair, self.instrument):
             if df is not None:
