@@ -15,6 +15,7 @@ from trade_context.streaming import (
     land_requests,
     read_line_stream,
     read_message_stream,
+    start_enrichment,
 )
 from tests.conftest import rows_multiset
 
@@ -108,3 +109,24 @@ def test_stream_parse_equals_batch_parse(spark, data_root):
     streamed = streams.rfq_stream_parse(spark, tables)
     expected = batch.rfq_message_parse(spark, tables)
     assert rows_multiset(streamed.collect()) == rows_multiset(expected.collect())
+
+
+def test_enrichment_stream_restart_lands_every_message_once(spark, data_root, scratch):
+    tables = str(data_root / "sf0.001")
+    messages = spark.read.parquet(f"{tables}/rfq_messages.parquet")
+    history = batch.trade_history(spark, tables)
+    source, out, cp = f"{scratch}/feed", f"{scratch}/out", f"{scratch}/cp"
+    _write_part(spark, messages.where(F.col("seq_no") % 2 == 0), source, "first")
+    for arrival in ("first", "second"):
+        if arrival == "second":
+            _write_part(spark, messages.where(F.col("seq_no") % 2 == 1), source, arrival)
+        run = start_enrichment(
+            read_message_stream(spark, source + "/"), history, out, cp, as_of=batch.VALUATION_DATE, trigger=DRAIN
+        )
+        run.await_all()
+        run.stop()
+    enriched = spark.read.parquet(f"{out}/enriched")
+    expected = enrich(_accepted(spark, tables).select(*KEY_COLS), history, as_of=batch.VALUATION_DATE)
+    assert rows_multiset(enriched.collect()) == rows_multiset(expected.collect())
+    assert spark.read.text(f"{out}/documents").count() == enriched.count()
+    assert spark.read.parquet(f"{out}/rejects").count() + enriched.count() == messages.count()
