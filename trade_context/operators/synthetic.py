@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trade_context.operators.joins import broadcast_if_small
@@ -28,9 +28,14 @@ def first_instruments(instruments: DataFrame, n: int) -> DataFrame:
 
 
 def dimension_limit(counterparties: DataFrame, instruments: DataFrame, n: int = 10) -> DataFrame:
-    """Each dimension capped at its first ``n`` rows in key order, numbered from 1 within its dimension."""
-    cp = number_in_order(first_counterparties(counterparties, n), ["trader_id"])
-    inst = number_in_order(first_instruments(instruments, n), [F.col("isin").asc(), F.col("price").asc_nulls_last()])
+    """Each dimension capped at its first ``n`` rows in key order, numbered from 1 within its dimension.
+
+    Each cap is a distributed top-n; only the ``n`` kept rows are numbered, in one small window.
+    """
+    cp_order = [F.col("trader_id").asc()]
+    inst_order = [F.col("isin").asc(), F.col("price").asc_nulls_last()]
+    cp = first_counterparties(counterparties, n).withColumn("position", F.row_number().over(Window.orderBy(*cp_order)))
+    inst = first_instruments(instruments, n).withColumn("position", F.row_number().over(Window.orderBy(*inst_order)))
     null_long, null_str, null_dbl = F.lit(None).cast("bigint"), F.lit(None).cast("string"), F.lit(None).cast("double")
     return cp.select(
         F.lit("counterparty").alias("dimension"),
