@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from trade_context import enrich, enrich_as_of
@@ -13,6 +15,7 @@ from trade_context.streaming import (
     BatchFolderSink,
     append_trade_history,
     land_requests,
+    messages_from_kafka,
     read_line_stream,
     read_message_stream,
     start_enrichment,
@@ -130,3 +133,19 @@ def test_enrichment_stream_restart_lands_every_message_once(spark, data_root, sc
     assert rows_multiset(enriched.collect()) == rows_multiset(expected.collect())
     assert spark.read.text(f"{out}/documents").count() == enriched.count()
     assert spark.read.parquet(f"{out}/rejects").count() + enriched.count() == messages.count()
+
+
+def test_kafka_records_become_feed_messages(spark):
+    # Made-up records in the shape of Spark's Kafka source.
+    records = spark.createDataFrame(
+        [
+            (None, bytearray(b"{'id':'K1','entityId':1}"), "rfq", 0, 41, dt.datetime(2021, 11, 30, 9, 0), 0),
+            (None, bytearray(b"hello"), "rfq", 3, 41, dt.datetime(2021, 11, 30, 9, 1), 0),
+        ],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int",
+    )
+    messages = messages_from_kafka(records)
+    assert messages.columns == ["seq_no", "received_at", "channel", "value"]
+    rows = messages.collect()
+    assert rows[0].seq_no != rows[1].seq_no and rows[1].seq_no == (3 << 40) + 41
+    assert [r.accepted for r in parse_rfq_messages(messages).collect()] == [True, False]

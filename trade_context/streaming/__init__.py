@@ -4,6 +4,7 @@ from trade_context.streaming.rfq_stream import (
     MESSAGE_SCHEMA,
     StreamRun,
     land_requests,
+    messages_from_kafka,
     read_message_stream,
     start_daily_clock_enrichment,
     start_enrichment,
@@ -18,6 +19,7 @@ __all__ = [
     "StreamRun",
     "append_trade_history",
     "land_requests",
+    "messages_from_kafka",
     "read_line_stream",
     "read_message_stream",
     "start_daily_clock_enrichment",
