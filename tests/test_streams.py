@@ -18,6 +18,7 @@ from trade_context.streaming import (
     messages_from_kafka,
     read_line_stream,
     read_message_stream,
+    start_daily_clock_enrichment,
     start_enrichment,
 )
 from tests.conftest import rows_multiset
@@ -149,3 +150,21 @@ def test_kafka_records_become_feed_messages(spark):
     rows = messages.collect()
     assert rows[0].seq_no != rows[1].seq_no and rows[1].seq_no == (3 << 40) + 41
     assert [r.accepted for r in parse_rfq_messages(messages).collect()] == [True, False]
+
+
+def test_daily_clock_restart_lands_every_message_once(spark, data_root, scratch):
+    tables = str(data_root / "sf0.001")
+    messages = spark.read.parquet(f"{tables}/rfq_messages.parquet")
+    history = batch.trade_history(spark, tables)
+    source, out, cp = f"{scratch}/feed", f"{scratch}/out", f"{scratch}/cp"
+    _write_part(spark, messages.where(F.col("seq_no") % 2 == 0), source, "first")
+    for arrival in ("first", "second", "again"):
+        if arrival == "second":
+            _write_part(spark, messages.where(F.col("seq_no") % 2 == 1), source, arrival)
+        run = start_daily_clock_enrichment(read_message_stream(spark, source + "/"), history, out, cp, trigger=DRAIN)
+        run.await_all()
+        run.stop()
+    landed = spark.read.parquet(f"{out}/enriched").drop("batch_id")
+    reqs = _accepted(spark, tables).select(*KEY_COLS, utc_day(F.col("received_at")).alias("as_of"))
+    expected = enrich_as_of(reqs, history, "as_of", point_in_time=False)
+    assert rows_multiset(landed.collect()) == rows_multiset(expected.collect())
