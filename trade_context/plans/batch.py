@@ -163,6 +163,38 @@ def rfq_enrich_with_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def requests_with_master_entity(requests: DataFrame, counterparty_master: DataFrame) -> DataFrame:
+    """Add ``resolved_entity_id``: the request's entity when the counterparty master knows it, otherwise the legal
+    entity of the request's trader in the master (null when neither is known). The master is joined twice, each
+    time by a de-duplicated key, so no request row is repeated."""
+    traders = counterparty_master.select(
+        F.col("trader_id").alias("_trader"), F.col("legal_entity_id").alias("_trader_entity")
+    ).dropDuplicates(["_trader"])
+    entities = counterparty_master.select(F.col("legal_entity_id").alias("_known_entity")).distinct()
+    joined = requests.join(broadcast_if_small(traders), requests["trader_id"] == F.col("_trader"), "left").join(
+        broadcast_if_small(entities), requests["entity_id"] == F.col("_known_entity"), "left"
+    )
+    resolved = F.when(F.col("_known_entity").isNotNull(), F.col("entity_id")).otherwise(F.col("_trader_entity"))
+    return joined.select(*[F.col(c) for c in requests.columns], resolved.alias("resolved_entity_id"))
+
+
+def rfq_enrich_entity_from_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Requests with the twelve metrics keyed by the resolved entity: the request's own entity when the
+    counterparty master knows it, else its trader's legal entity from the master, so a known trader's request with a
+    missing or mistyped entity is still valued against its counterparty's history."""
+    reqs = _requests(spark, tables_dir).select("rfq_id", "trader_id", "entity_id", "instrument_id")
+    resolved = requests_with_master_entity(reqs, read_table(spark, tables_dir, "counterparty_static"))
+    keyed = resolved.select(
+        "rfq_id", "trader_id", F.col("entity_id").alias("requested_entity_id"),
+        F.col("resolved_entity_id").alias("entity_id"), "instrument_id",
+    )
+    enriched = enrich(keyed, trade_history(spark, tables_dir), as_of=VALUATION_DATE)
+    return enriched.select(
+        "rfq_id", "trader_id", "requested_entity_id", F.col("entity_id").alias("resolved_entity_id"), "instrument_id",
+        *METRIC_COLUMNS,
+    )
+
+
 def instrument_reference_prices(instrument_master: DataFrame) -> DataFrame:
     """One reference price per ISIN: the price when every priced row of the ISIN agrees, else null."""
     return (
