@@ -99,10 +99,8 @@ def _signed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return text.add_columns(rows, sign, "content bigint, runs binary, bands array<bigint>", drop=("text",))
 
 
-def _verified(pairs: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
+def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Those (a, b) whose texts share enough of their runs."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("content")).distinct()
-    sets = landed(signed.select("content", "runs").dropDuplicates(["content"]).join(wanted, "content", "left_semi"), "dedup-sets")
     left, right = (sets.select(F.col("content").alias(s), F.col("runs").alias(f"{s}_runs")) for s in "ab")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,35 +154,30 @@ def near_duplicates(
     members = landed(members.join(shared, "band"), "dedup-members")
     # How many texts each one meets over all bands: originals meet more than their altered copies do.
     met = members.groupBy("node").agg(F.sum("n").alias("met"))
-    members = landed(members.join(met, "node"), "dedup-members")
-    tested = links = None
+    members = landed(members.join(met, "node").select("band", "node", "met"), "dedup-members")
+    sets = signed.select("content", "runs").dropDuplicates(["content"])
+    sets = landed(sets.join(met.select(F.col("node").alias("content")), "content", "left_semi"), "dedup-sets")
+    links = None
     found = members.select("node", F.col("node").alias("component")).distinct()
     while True:
-        # In each band's group the best connected text that has not been compared there stands for its component.
+        # In each band's group the best connected text not yet compared there meets the texts of other components.
         placed = members.join(found, "node")
-        hubs = placed.groupBy("band").agg(
-            F.max_by("node", F.struct("met", "node")).alias("hub"),
-            F.min("component").alias("low"),
-            F.max("component").alias("high"),
-        )
-        hubs = hubs.where("low != high").select("band", "hub")
-        pairs = members.join(hubs, "band").where("node != hub")
+        best = F.max_by(F.struct("node", "component"), F.struct("met", "node")).alias("hub")
+        hubs = placed.groupBy("band").agg(best, F.min("component").alias("low"), F.max("component").alias("high"))
+        hubs = landed(hubs.where("low != high").select("band", "hub.node", "hub.component"), "dedup-hubs")
+        hubs = hubs.toDF("band", "hub", "hub_component")
+        pairs = placed.join(hubs, "band").where("component != hub_component")
         pairs = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
-        if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
-        pairs = landed(pairs, "dedup-pairs")
-        new = landed(_verified(pairs, signed, similarity), "dedup-links")
+        new = landed(_verified(landed(pairs, "dedup-pairs"), sets, similarity), "dedup-links")
         if new.isEmpty():
             break
-        tested = pairs if tested is None else tested.union(pairs)
-        links = new if links is None else links.union(new)
-        grouped = components(links)
-        found = members.select("node").distinct().join(grouped, "node", "left")
+        links = new if links is None else landed(links.union(new), "dedup-links")
+        found = members.select("node").distinct().join(components(links), "node", "left")
         found = landed(found.select("node", F.coalesce("component", "node").alias("component")), "dedup-components")
-        # A text that stood for its group steps back for the next round.
-        members = members.join(hubs.withColumnRenamed("hub", "stood"), "band", "left")
-        used = F.coalesce(F.col("stood") == F.col("node"), F.lit(False))
-        members = landed(members.withColumn("met", F.when(used, F.lit(0)).otherwise(F.col("met"))).drop("stood"), "dedup-members")
+        stood = hubs.select("band", F.col("hub").alias("node"), F.lit(True).alias("stood"))
+        members = members.join(stood, ["band", "node"], "left")
+        met = F.when(F.col("stood"), F.lit(0)).otherwise(F.col("met")).alias("met")
+        members = landed(members.select("band", "node", met), "dedup-members")
     rows = signed.select("doc_id", "text_hash", "content")
     if links is not None:
         rows = rows.join(found.withColumnRenamed("node", "content"), "content", "left")
