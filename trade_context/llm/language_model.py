@@ -17,15 +17,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trade_context.llm import text
+from trade_context.llm.storage import landed
 
 BACKOFF = 0.4
 WORD_SLOTS = 1 << 20
 #: A word is common when its slot holds this share of all words, 128 times the average.
 COMMON = 128 / WORD_SLOTS
+#: Pairs that are counted and joined together in one task.
+PAIRS_PER_PART = 2_000_000
+LEAST_PARTS = 64
 #: Steps of the gains that travel with the pairs: thousandths.
 _FINE = 1000
 _LOW = np.uint64(0xFFFFFFFF)
@@ -53,6 +58,29 @@ def word_counts(docs: DataFrame, text_col: str = "text") -> np.ndarray:
     return total
 
 
+def _gains_of_known_pairs(blocks: pa.Table) -> pa.Table:
+    """Count the pairs of one part, join the counts to each row's own pairs, and sum up what known ones gain the row."""
+    common = np.repeat(np.asarray(blocks["common"]), np.asarray(pa.compute.list_value_length(blocks["pair"])))
+    pair, row_key, times, gain = (
+        np.asarray(pa.compute.list_flatten(blocks[c])) for c in ("pair", "row_key", "times", "gain")
+    )
+    order = np.argsort(pair)
+    pair, row_key, times, gain, common = pair[order], row_key[order], times[order], gain[order], common[order]
+
+    def total(key: np.ndarray) -> np.ndarray:
+        """For each pair the sum of times over all with its key."""
+        at = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]])) if len(key) else np.zeros(0, np.int64)
+        return np.repeat(np.add.reduceat(times, at, dtype=np.int64), np.diff(np.append(at, len(key)))) if len(key) else times
+
+    elsewhere = total(pair) - times
+    uses = np.where(common, 1, total(pair >> 32))  # common words have their own count in the gain
+    known = elsewhere > 0
+    gained = times[known] * (np.log(elsewhere[known] / uses[known]) + gain[known] / _FINE)
+    rows, at = np.unique(row_key[known], return_inverse=True)
+    sums = np.bincount(at, gained, len(rows)), np.bincount(at, times[known], len(rows)).astype(np.int64)
+    return pa.table({"row_key": rows, "gained": sums[0], "known": sums[1]})
+
+
 def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(doc_id, n_words, n_known, log_score): how likely each text is to a model of all documents.
 
@@ -62,7 +90,7 @@ def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
     """
     spark = docs.sparkSession
     counts = spark.sparkContext.broadcast(word_counts(docs, text_col))
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(LEAST_PARTS, int(counts.value.sum() // PAIRS_PER_PART) + 1)
     rows = docs.select(
         F.col(id_col).alias("doc_id"), F.xxhash64(id_col, text_col).alias("row_key"), F.col(text_col).alias("text")
     )
@@ -116,22 +144,15 @@ def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str =
         pairs,
         "part int, common boolean, pair array<bigint>, row_key array<bigint>, times array<int>, gain array<smallint>",
     )
-    dealt = blocks.repartition(parts, "part")
-    used = dealt.select("part", "common", F.inline(F.arrays_zip("pair", "row_key", "times", "gain")))
-    table = used.groupBy("part", "common", "pair").agg(F.sum("times").alias("count"))
-    first_word = F.shiftright("pair", 32)
-    contexts = table.where(~F.col("common")).groupBy("part", first_word.alias("first_word")).agg(F.sum("count").alias("uses"))
-    elsewhere = F.col("count") - F.col("times")
-    known = used.join(table, ["part", "common", "pair"]).where(elsewhere > 0).withColumn("first_word", first_word)
-    known = known.join(contexts, ["part", "first_word"], "left")
-    uses = F.when(F.col("common"), F.lit(0.0)).otherwise(F.log(F.col("uses").cast("double")))
-    gains = known.groupBy("row_key").agg(
-        F.sum(F.col("times") * (F.log(elsewhere.cast("double")) - uses + F.col("gain") / F.lit(float(_FINE)))).alias("gained"),
-        F.sum("times").alias("known"),
+    gains = blocks.groupBy("part").applyInArrow(_gains_of_known_pairs, "row_key bigint, gained double, known bigint")
+    gains = gains.groupBy("row_key").agg(F.sum("gained").alias("gained"), F.sum("known").alias("known"))
+    repeats = landed(rows.groupBy("row_key").agg(F.count("*").alias("n")).where("n > 1"), "lm-repeats")
+    gains = gains.join(repeats, "row_key", "left").select(
+        F.col("row_key").alias("key"),
+        (F.col("gained") / F.coalesce("n", F.lit(1))).alias("gained"),
+        (F.col("known") / F.coalesce("n", F.lit(1))).cast("bigint").alias("known"),
     )
     scored = text.add_columns(rows, alone, "n_words bigint, base double", drop=("text",))
-    repeats = scored.groupBy(F.col("row_key").alias("key")).agg(F.count("*").alias("repeats"))
-    gains = gains.join(repeats, F.col("row_key") == F.col("key")).select("key", (F.col("gained") / F.col("repeats")).alias("gained"), (F.col("known") / F.col("repeats")).cast("bigint").alias("known"))
     total = F.col("base") + F.coalesce("gained", F.lit(0.0))
     return scored.join(gains, F.col("row_key") == F.col("key"), "left").select(
         "doc_id",
