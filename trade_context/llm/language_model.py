@@ -77,8 +77,8 @@ def _gains_of_known_pairs(blocks: pa.Table) -> pa.Table:
     known = elsewhere > 0
     gained = times[known] * (np.log(elsewhere[known] / uses[known]) + gain[known] / _FINE)
     rows, at = np.unique(row_key[known], return_inverse=True)
-    sums = np.bincount(at, gained, len(rows)), np.bincount(at, times[known], len(rows)).astype(np.int64)
-    return pa.table({"row_key": rows, "gained": sums[0], "known": sums[1]})
+    gained = np.bincount(at, gained, len(rows)).astype(np.float64)
+    return pa.table({"row_key": rows, "gained": gained, "known": np.bincount(at, times[known], len(rows)).astype(np.int64)})
 
 
 def score_documents(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

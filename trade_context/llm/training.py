@@ -54,5 +54,6 @@ def fit(sample: DataFrame, learn: Callable[[Iterator[pa.RecordBatch]], Any]) ->
         yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(learn(batches))], pa.binary())], ["model"])
 
     ordered = sample.repartition(1).sortWithinPartitions(F.xxhash64("key"), "key", "text")
-    model = pickle.loads(ordered.mapInArrow(run, "model binary").first()[0])
+    row = ordered.mapInArrow(run, "model binary").first()  # none when the sample is empty
+    model = pickle.loads(row[0]) if row else learn(iter(()))
     return sample.sparkSession.sparkContext.broadcast(model)
