@@ -12,6 +12,7 @@ from trade_context.sources.trades import empty_history
 from tests.trade_sets import ENTITY, INSTRUMENT, history_from_lines, report_line, request, set_lines
 
 AS_OF = dt.date(2021, 7, 30)
+SAME_DAY = dt.date(2020, 10, 15)
 
 
 def _one(spark, scratch, lines, as_of=AS_OF, **kw):
@@ -36,8 +37,8 @@ def test_future_trades_count_without_upper_bound(spark, scratch):
 
 
 def test_year_to_date_start_may_lie_over_a_year_back(spark, scratch):
-    row = _one(spark, scratch, set_lines("old"), ytd_start=dt.date(2018, 6, 10))
-    assert row.volume_ytd == 750000
+    row = _one(spark, scratch, set_lines("old"), ytd_start=dt.date(2017, 3, 2))
+    assert row.volume_ytd == 400000
 
 
 def test_average_price_ties_go_up(spark, scratch):
@@ -65,13 +66,13 @@ def test_unknown_or_null_entity_still_gets_liquidity(spark, scratch):
     reqs = spark.createDataFrame(
         [("unknown", 42, INSTRUMENT), ("null", None, INSTRUMENT)], "rfq_id string, entity_id long, instrument_id string"
     )
-    for row in enrich(reqs, history, as_of=AS_OF).collect():
-        assert row.liquidity_month == 1350000
+    for row in enrich(reqs, history, as_of=SAME_DAY).collect():
+        assert row.liquidity_month == 800000
         assert all(row[c] == 0 for c in METRIC_COLUMNS if c != "liquidity_month")
 
 
 def test_empty_history_gives_typed_zeros(spark):
-    out = enrich(request(spark), empty_history(spark), as_of=AS_OF)
+    out = enrich(request(spark), empty_history(spark), as_of=SAME_DAY)
     row = out.first()
     assert all(row[c] == 0 for c in METRIC_COLUMNS)
     types = {f.name: f.dataType for f in out.schema.fields}
@@ -80,29 +81,29 @@ def test_empty_history_gives_typed_zeros(spark):
 
 def test_instrument_text_is_data_not_code(spark, scratch):
     history = history_from_lines(spark, scratch, set_lines("same_day"))
-    row = enrich(request(spark, instrument="x' OR '1'='1"), history, as_of=AS_OF).first()
+    row = enrich(request(spark, instrument="x' OR '1'='1"), history, as_of=SAME_DAY).first()
     assert all(row[c] == 0 for c in METRIC_COLUMNS)
 
 
 def test_repeated_requests_are_each_answered(spark, scratch):
     history = history_from_lines(spark, scratch, set_lines("same_day"))
-    rows = enrich(request(spark, n=2), history, as_of=AS_OF).collect()
+    rows = enrich(request(spark, n=2), history, as_of=SAME_DAY).collect()
     assert len(rows) == 2 and rows[0] == rows[1]
     assert rows[0].trades_today == 5
 
 
 def test_selected_groups_publish_only_their_fields(spark, scratch):
     history = history_from_lines(spark, scratch, set_lines("same_day"))
-    out = enrich(request(spark), history, as_of=AS_OF, metrics=MetricGroup.LIQUIDITY)
+    out = enrich(request(spark), history, as_of=SAME_DAY, metrics=MetricGroup.LIQUIDITY)
     assert out.columns == ["rfq_id", "entity_id", "instrument_id", "liquidity_month"]
     doc = json.loads(metadata_documents(out, id_col="rfq_id").first().document)
-    assert doc == {"id": "r1", "liquidityVolume": 1350000}
+    assert doc == {"id": "r1", "liquidityVolume": 800000}
 
 
 def test_mask_bits_above_the_groups_are_ignored(spark, scratch):
     history = history_from_lines(spark, scratch, set_lines("same_day"))
-    assert enrich(request(spark), history, as_of=AS_OF, metrics=32 | 4).columns[-1] == "liquidity_month"
-    assert enrich(request(spark), history, as_of=AS_OF, metrics=0).columns == ["rfq_id", "entity_id", "instrument_id"]
+    assert enrich(request(spark), history, as_of=SAME_DAY, metrics=32 | 4).columns[-1] == "liquidity_month"
+    assert enrich(request(spark), history, as_of=SAME_DAY, metrics=0).columns == ["rfq_id", "entity_id", "instrument_id"]
 
 
 def test_misspelled_instrument_key_loads_as_null(spark, scratch):

@@ -1,4 +1,4 @@
-"""The expected values of the reference's unit tests, through the JSON-lines loader and the enrichment."""
+"""Answers worked out by hand from small trade sets, through the JSON-lines loader and the enrichment."""
 
 from __future__ import annotations
 
@@ -9,23 +9,24 @@ import pytest
 from trade_context import enrich
 from tests.trade_sets import ENTITY, INSTRUMENT, TRADER, day, history_from_lines, report_line, request, set_lines
 
+# Five trades of 800,000 in all at a mean price of 100.4; the sets differ in days, sides and keys.
 GOLDEN = [
-    ("same_day", "2021-07-30", {"trades_today": 5, "trades_week": 5, "trades_year": 5}),
-    ("spread", "2021-07-30", {"trades_today": 1, "trades_week": 2, "trades_year": 4}),
-    ("spread", "2023-07-30", {"trades_today": 0, "trades_week": 0, "trades_year": 0}),
-    ("same_day", "2021-07-30", {"volume_week": 1350000, "volume_month": 1350000, "volume_year": 1350000}),
-    ("spread", "2021-07-30", {"volume_week": 550000, "volume_month": 550000, "volume_year": 1300000}),
-    ("spread", "2023-07-30", {"volume_week": 0, "volume_month": 0, "volume_year": 0}),
-    ("old", "2018-12-31", {"volume_ytd": 1350000}),
-    ("old", "2019-12-31", {"volume_ytd": 0}),
-    ("same_day", "2021-07-30", {"liquidity_month": 1350000}),
-    ("many_entities", "2021-07-30", {"liquidity_month": 950000}),
-    ("old", "2021-07-30", {"liquidity_month": 0}),
-    ("mixed_sides", "2021-05-30", {"buy_pct_week": 0, "buy_pct_month": 40}),
-    ("all_buys", "2021-05-30", {"buy_pct_week": 0, "buy_pct_month": 100}),
-    ("thirds", "2021-05-30", {"buy_pct_week": 67, "buy_pct_month": 33}),
-    ("same_day", "2021-07-30", {"avg_price_week": 138}),
-    ("old", "2021-07-30", {"avg_price_week": 0}),
+    ("same_day", "2020-10-15", {"trades_today": 5, "trades_week": 5, "trades_year": 5}),
+    ("spread", "2020-10-15", {"trades_today": 1, "trades_week": 2, "trades_year": 4}),
+    ("spread", "2022-10-15", {"trades_today": 0, "trades_week": 0, "trades_year": 0}),
+    ("same_day", "2020-10-15", {"volume_week": 800000, "volume_month": 800000, "volume_year": 800000}),
+    ("spread", "2020-10-15", {"volume_week": 500000, "volume_month": 500000, "volume_year": 700000}),
+    ("spread", "2022-10-15", {"volume_week": 0, "volume_month": 0, "volume_year": 0}),
+    ("old", "2017-12-31", {"volume_ytd": 800000}),
+    ("old", "2018-12-31", {"volume_ytd": 0}),
+    ("same_day", "2020-10-15", {"liquidity_month": 800000}),
+    ("many_entities", "2020-10-15", {"liquidity_month": 650000}),
+    ("old", "2020-10-15", {"liquidity_month": 0}),
+    ("mixed_sides", "2020-10-15", {"buy_pct_week": 0, "buy_pct_month": 40}),
+    ("all_buys", "2020-10-15", {"buy_pct_week": 0, "buy_pct_month": 100}),
+    ("thirds", "2020-10-15", {"buy_pct_week": 67, "buy_pct_month": 33}),
+    ("same_day", "2020-10-15", {"avg_price_week": 100}),
+    ("old", "2020-10-15", {"avg_price_week": 0}),
 ]
 
 
@@ -40,15 +41,11 @@ def test_golden_values(spark, scratch, name, as_of, expected, point_in_time):
 
 def test_loader_reads_all_fields(spark, scratch):
     lines = [
-        report_line(trader=TRADER, qty=500000, price=139.648, date="2018-06-09", side=1, report_id=9),
-        report_line(instrument="AT0000383864", qty=50000, price=114.905, date="2018-06-09", side=2),
-        report_line(instrument="AT0000A0VRQ7", qty=50000, price=185.691, date="2018-06-09", side=2),
-        report_line(qty=350000, price=140.066, date="2018-06-10", side=1),
-        report_line(instrument="DE0001102580", qty=400000, price=111.888, date="2018-06-10", side=2),
+        report_line(trader=TRADER, qty=70000, price=87.125, date="2017-03-04", side=1, report_id=9),
+        report_line(instrument="XS9900000041", qty=20000, date="2017-03-04", side=2),
     ]
-    history = history_from_lines(spark, scratch, lines)
-    rows = history.collect()
-    assert len(rows) == 5
-    first = [r for r in rows if r.qty == 500000][0]
+    rows = history_from_lines(spark, scratch, lines).collect()
+    assert len(rows) == 2
+    first = next(r for r in rows if r.qty == 70000)
     assert (first.trader_id, first.entity_id, first.instrument_id) == (TRADER, ENTITY, INSTRUMENT)
-    assert (first.price, first.trade_date, first.currency, first.side) == (139.648, dt.date(2018, 6, 9), "EUR", 1)
+    assert (first.price, first.trade_date, first.currency, first.side) == (87.125, dt.date(2017, 3, 4), "EUR", 1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import datetime as dt
 
 from pyspark.sql import functions as F
@@ -93,12 +95,18 @@ def test_trade_history_stream_equals_batch_load(spark, data_root, scratch):
 
 
 def test_batch_folder_sink_writes_a_replayed_batch_once(spark, scratch):
-    sink = BatchFolderSink(f"{scratch}/delivered")
+    for stream in "ab":
+        Path(scratch, stream).mkdir()
+        Path(scratch, stream, "metadata").write_text(f'{{"id":"{stream}"}}')
+    sink = BatchFolderSink(f"{scratch}/delivered", f"{scratch}/a")
     batch_rows = spark.createDataFrame([(1, "a"), (2, "b")], "seq_no long, id string")
     sink(batch_rows, 0)
     sink(batch_rows, 0)
     sink(batch_rows.limit(1), 1)
     assert spark.read.parquet(f"{scratch}/delivered").count() == 3
+    # A stream with a new checkpoint counts from 0 again; its batches are new ones.
+    BatchFolderSink(f"{scratch}/delivered", f"{scratch}/b")(batch_rows, 0)
+    assert spark.read.parquet(f"{scratch}/delivered").count() == 5
 
 
 def test_custom_sink_receives_documents(spark, data_root):
@@ -164,7 +172,7 @@ def test_daily_clock_restart_lands_every_message_once(spark, data_root, scratch)
         run = start_daily_clock_enrichment(read_message_stream(spark, source + "/"), history, out, cp, trigger=DRAIN)
         run.await_all()
         run.stop()
-    landed = spark.read.parquet(f"{out}/enriched").drop("batch_id")
+    landed = spark.read.parquet(f"{out}/enriched").drop("stream", "batch_id")
     reqs = _accepted(spark, tables).select(*KEY_COLS, utc_day(F.col("received_at")).alias("as_of"))
     expected = enrich_as_of(reqs, history, "as_of", point_in_time=False)
     assert rows_multiset(landed.collect()) == rows_multiset(expected.collect())

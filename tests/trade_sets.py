@@ -12,21 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trade_context.sources.trades import load_trade_lines, read_trade_json_lines
 
-ENTITY = 5561279226039690843
-INSTRUMENT = "AT0000A0VRQ6"
-TRADER = 7704615737577737110
-OTHER_ENTITIES = (1111111111111111111, 2222222222222222222)
+ENTITY = 4100200300400500601
+INSTRUMENT = "XS9900000017"
+TRADER = 8200300400500600702
+OTHER_ENTITIES = (5100200300400500603, 5100200300400500604)
 
 # (qty, price, side) of the five base rows.
-BASE = [(500000, 139.648, 1), (50000, 114.905, 2), (50000, 185.691, 2), (350000, 140.066, 1), (400000, 111.888, 2)]
+BASE = [(300000, 101.25, 1), (100000, 98.5, 1), (200000, 102.0, 2), (50000, 99.75, 2), (150000, 100.5, 2)]
 
 SETS = {
-    "old": ["2018-06-09", "2018-06-09", "2018-06-09", "2018-06-10", "2018-06-10"],
-    "same_day": ["2021-07-30"] * 5,
-    "spread": ["2021-07-30", "2019-07-5", "2021-07-25", "2021-02-30", "2020-08-30"],
-    "many_entities": ["2021-07-30", "2019-07-5", "2021-07-01", "2021-02-30", "2021-07-15"],
-    "mixed_sides": ["2021-05-10"] * 5,
-    "all_buys": ["2021-05-10"] * 5,
+    "old": ["2017-03-01", "2017-03-01", "2017-03-02", "2017-03-02", "2017-03-03"],
+    "same_day": ["2020-10-15"] * 5,
+    "spread": ["2020-10-15", "2018-10-2", "2020-10-09", "2020-02-31", "2019-11-20"],
+    "many_entities": ["2020-10-15", "2020-10-2", "2020-09-20", "2020-02-31", "2020-10-01"],
+    "mixed_sides": ["2020-10-01"] * 5,
+    "all_buys": ["2020-10-01"] * 5,
 }
 
 
@@ -66,7 +66,7 @@ def report_line(
 
 def set_lines(name: str) -> list[str]:
     if name == "thirds":
-        dates = ["2021-05-24"] * 3 + ["2021-05-10"] * 3
+        dates = ["2020-10-12"] * 3 + ["2020-10-01"] * 3
         sides = [1, 1, 2, 2, 2, 2]
         rows = BASE[:3] * 2
         return [
@@ -82,7 +82,7 @@ def set_lines(name: str) -> list[str]:
             if i == 3:
                 entity = OTHER_ENTITIES[1]
             if i == 1:
-                instrument, qty = "AT0000A0VRQ", 10000
+                instrument, qty = "XS9900000033", 10000
         if name == "all_buys":
             side = 1
         lines.append(report_line(entity=entity, instrument=instrument, qty=qty, price=price, side=side, date=date, report_id=i + 1))

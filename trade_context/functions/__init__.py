@@ -9,7 +9,7 @@ from trade_context.functions.dates import (
     trade_day_rolls_over,
     utc_day,
 )
-from trade_context.functions.json_text import is_blank, is_integer_text, parse_one_object
+from trade_context.functions.json_text import is_blank, is_integer_text, is_number_text, parse_one_object
 from trade_context.functions.numeric import buy_percentage, exact_price, round_half_up, rounded_mean
 
 __all__ = [
@@ -20,6 +20,7 @@ __all__ = [
     "in_lookback",
     "is_blank",
     "is_integer_text",
+    "is_number_text",
     "lenient_trade_day",
     "lookback_start",
     "parse_one_object",

@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A trade day is written 'Y-M-D': a four-digit year, then a month and a day of one or two digits.
-TRADE_DAY_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+TRADE_DAY_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 
 MICROS_PER_DAY = 86_400_000_000
 

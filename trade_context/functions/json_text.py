@@ -56,4 +56,9 @@ def parse_one_object(text: Column, field_names: list[str], *, bare_names: bool =
 
 def is_integer_text(text: Column) -> Column:
     """Text of a whole number with no fraction or exponent."""
-    return text.rlike(r"^-?[0-9]+$")
+    return text.rlike(r"^-?[0-9]+\z")
+
+
+def is_number_text(text: Column) -> Column:
+    """Text of a decimal number, with or without fraction and exponent; words such as NaN and type suffixes are none."""
+    return text.rlike(r"^[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\z")

@@ -31,5 +31,5 @@ def rounded_mean(total: Column, count: Column) -> Column:
 
 
 def exact_price(price: Column) -> Column:
-    """A price as the exact decimal used for sums."""
-    return price.cast(PRICE_SUM_TYPE)
+    """A price as the exact decimal used for sums; null for NaN and for prices beyond its range, which means leave out."""
+    return price.try_cast(PRICE_SUM_TYPE)

@@ -97,7 +97,7 @@ def build_profiles(
     want_liquidity = bool(groups & MetricGroup.LIQUIDITY)
     if want_liquidity or any(m.keys == "instrument" for m in custom):
         instrument = instrument_profile(
-            history, as_of=as_of, point_in_time=point_in_time, custom=custom, liquidity=want_liquidity
+            history, as_of=as_of, point_in_time=point_in_time, ytd_start=ytd_start, custom=custom, liquidity=want_liquidity
         )
     return Profiles(pair, instrument, selected_columns(groups), custom)
 
@@ -158,7 +158,7 @@ def pair_day_rollup(history: DataFrame) -> DataFrame:
         F.count_if(F.col("side") < 2).alias("buys"),
         F.count_if(F.col("side") > 1).alias("sells"),
         F.sum(exact_price(F.col("price"))).alias("price_sum"),
-        F.count("price").alias("priced"),
+        F.count(exact_price(F.col("price"))).alias("priced"),
     )
 
 
@@ -172,13 +172,17 @@ def instrument_day_rollup(history: DataFrame) -> DataFrame:
 
 
 def _probe_days(as_of: Column, kinds: Sequence[str], point_in_time: bool, ytd_start: Column | None) -> Column:
-    """Array of (kind, day) probes: the upper end of every lookback, and the day before each lower bound."""
+    """Array of (kind, day) probes: the upper end of every lookback, and the day before each lower bound.
+
+    A lookback that would start after its upper end is empty, so its lower probe is the upper end.
+    """
     probes = []
+    upper = as_of if point_in_time else F.lit(_FAR_FUTURE).cast("date")
     for kind in kinds:
         if kind == "upper":
-            day = as_of if point_in_time else F.lit(_FAR_FUTURE).cast("date")
+            day = upper
         else:
-            day = F.date_sub(lookback_start(Lookback(kind), as_of, ytd_start), 1)
+            day = F.least(F.date_sub(lookback_start(Lookback(kind), as_of, ytd_start), 1), upper)
         probes.append(F.struct(F.lit(kind).alias("kind"), day.alias("trade_date")))
     return F.array(*probes)
 

@@ -5,24 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A dimension is broadcast only when its counted rows stay under this bound; beyond it the join shuffles.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(dim: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``dim`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
-
-    Counting runs one small job over the dimension; the size is proven before any executor is asked to hold it.
-    """
-    return F.broadcast(dim) if dim.count() <= max_rows else dim
-
-
 def flag_known(df: DataFrame, key_col: str, dim_keys: DataFrame, dim_col: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: whether ``df[key_col]`` occurs among ``dim_keys[dim_col]`` (null keys are never known).
 
     The dimension keys are de-duplicated first, so the join cannot multiply rows.
     """
     keys = dim_keys.select(F.col(dim_col).alias(f"_{flag}_key")).where(F.col(f"_{flag}_key").isNotNull()).distinct()
-    keys = broadcast_if_small(keys.withColumn(flag, F.lit(True)))
+    keys = keys.withColumn(flag, F.lit(True))
     joined = df.join(keys, df[key_col] == keys[f"_{flag}_key"], "left")
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False))).drop(f"_{flag}_key")

@@ -131,7 +131,7 @@ def _pair_aggregates(v: Valuation, groups: MetricGroup) -> tuple[list[Column], d
             used.append(lb)
     if groups & MetricGroup.AVG_PRICE:
         aggs.append(F.sum(F.when(v.within(Lookback.WEEK), exact_price(price))).alias("_px_week"))
-        aggs.append(F.count(F.when(v.within(Lookback.WEEK), price)).alias("_priced_week"))
+        aggs.append(F.count(F.when(v.within(Lookback.WEEK), exact_price(price))).alias("_priced_week"))
         finish["avg_price_week"] = rounded_mean(F.col("_px_week"), F.col("_priced_week"))
         used.append(Lookback.WEEK)
     return aggs, finish, used
@@ -204,12 +204,13 @@ def instrument_profile(
     *,
     as_of=None,
     point_in_time: bool = False,
+    ytd_start=None,
     custom: Sequence[Metric] = (),
     liquidity: bool = True,
 ) -> DataFrame:
     """Liquidity (quantity over the past month across all entities) and instrument-keyed custom metrics,
     aggregated straight from the history by instrument."""
-    v = Valuation.of(as_of, point_in_time=point_in_time)
+    v = Valuation.of(as_of, point_in_time=point_in_time, ytd_start=ytd_start)
     aggs, finish, used = [], {}, []
     if liquidity:
         aggs.append(F.sum(F.when(v.within(Lookback.MONTH), F.col("qty"))).alias("_liquidity"))

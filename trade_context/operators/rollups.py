@@ -163,12 +163,12 @@ def instrument_liquidity_series(history: DataFrame, *, first: dt.date, last: dt.
     return series.where(F.col("liquidity") > 0)
 
 
-def approx_distinct_entities(history: DataFrame, *, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct non-null entities per instrument over the whole history (HyperLogLog++,
-    relative standard deviation ``rsd``); 0 when an instrument has only null entities."""
+def approx_distinct_entities(history: DataFrame, *, lg_size: int = 14) -> DataFrame:
+    """Estimated number of distinct non-null entities per instrument over the whole history (a
+    HyperLogLog sketch of 2 to the power ``lg_size`` registers, near exact up to hundreds of entities); 0 when an instrument has only null entities."""
     keyed = history.where(F.col("instrument_id").isNotNull())
     return keyed.groupBy("instrument_id").agg(
-        F.approx_count_distinct("entity_id", rsd).cast("double").alias("entities_est")
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("entity_id", lg_size)), F.lit(0)).cast("double").alias("entities_est")
     )
 
 

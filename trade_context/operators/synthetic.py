@@ -11,10 +11,11 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trade_context.operators.joins import broadcast_if_small
 from trade_context.operators.rankings import number_in_order
 
 SECONDS_PER_YEAR_OF_365_DAYS = 365 * 86_400
+#: Tasks that share the pairs of a counterparty-instrument grid.
+GRID_PARTITIONS = 64
 
 
 def first_counterparties(counterparties: DataFrame, n: int) -> DataFrame:
@@ -56,14 +57,15 @@ def dimension_limit(counterparties: DataFrame, instruments: DataFrame, n: int =
     )
 
 
-def counterparty_instrument_grid(counterparties: DataFrame, instruments: DataFrame) -> DataFrame:
+def counterparty_instrument_grid(
+    counterparties: DataFrame, instruments: DataFrame, *, partitions: int = GRID_PARTITIONS
+) -> DataFrame:
     """Every counterparty row paired with every instrument row; nothing de-duplicated.
 
-    Both inputs are masters of bounded size; the instrument side is broadcast once its row count is checked.
+    The counterparties are dealt out first, so the pairs are made and written by ``partitions`` tasks.
     """
-    return counterparties.select("trader_id", "legal_entity_id").crossJoin(
-        broadcast_if_small(instruments.select("isin", "price"))
-    )
+    dealt = counterparties.select("trader_id", "legal_entity_id").repartition(partitions, "trader_id")
+    return dealt.crossJoin(instruments.select("isin", "price"))
 
 
 def _draw(seed: int, key: list[Column], field: str, modulus: int) -> Column:
@@ -98,7 +100,7 @@ def synthetic_trades(
         instruments.select("isin", "price"), [F.col("isin").asc(), F.col("price").asc_nulls_last()], "inst_pos"
     )
     n_inst = inst.count()
-    grid = cp.crossJoin(broadcast_if_small(inst))
+    grid = cp.repartition(GRID_PARTITIONS, "trader_id").crossJoin(inst)
     if priced_only:
         grid = grid.where(F.col("price").isNotNull())
     row_key = [F.col("trader_id"), F.col("isin"), F.col("inst_pos")]

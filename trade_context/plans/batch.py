@@ -23,7 +23,6 @@ from trade_context.operators.history import (
     trades_for_pair,
     trades_in_lookback,
 )
-from trade_context.operators.joins import broadcast_if_small
 from trade_context.operators.metrics import PAIR_GROUPS, Metric, MetricGroup, pair_profile, selected_columns
 from trade_context.operators.quality import trade_load_validation
 from trade_context.operators.rankings import most_liquid_instruments, number_in_order, top_entities_per_instrument
@@ -157,7 +156,7 @@ def rfq_enrich_with_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     names = read_table(spark, tables_dir, "counterparty_static").select(
         F.col("trader_id").alias("_trader"), "trader_name", "legal_entity_name"
     )
-    joined = enriched.join(broadcast_if_small(names), enriched["trader_id"] == F.col("_trader"), "left")
+    joined = enriched.join(names, enriched["trader_id"] == F.col("_trader"), "left")
     return joined.select(
         "rfq_id", "trader_id", "trader_name", "legal_entity_name", "entity_id", "instrument_id", *METRIC_COLUMNS
     )
@@ -171,8 +170,8 @@ def requests_with_master_entity(requests: DataFrame, counterparty_master: DataFr
         F.col("trader_id").alias("_trader"), F.col("legal_entity_id").alias("_trader_entity")
     ).dropDuplicates(["_trader"])
     entities = counterparty_master.select(F.col("legal_entity_id").alias("_known_entity")).distinct()
-    joined = requests.join(broadcast_if_small(traders), requests["trader_id"] == F.col("_trader"), "left").join(
-        broadcast_if_small(entities), requests["entity_id"] == F.col("_known_entity"), "left"
+    joined = requests.join(traders, requests["trader_id"] == F.col("_trader"), "left").join(
+        entities, requests["entity_id"] == F.col("_known_entity"), "left"
     )
     resolved = F.when(F.col("_known_entity").isNotNull(), F.col("entity_id")).otherwise(F.col("_trader_entity"))
     return joined.select(*[F.col(c) for c in requests.columns], resolved.alias("resolved_entity_id"))
@@ -211,7 +210,7 @@ def rfq_enrich_with_instrument_price(spark: SparkSession, tables_dir: str) -> Da
     reqs = _requests(spark, tables_dir).select("rfq_id", "entity_id", "instrument_id", "price")
     enriched = enrich(reqs, trade_history(spark, tables_dir), as_of=VALUATION_DATE, metrics=MetricGroup.AVG_PRICE)
     refs = instrument_reference_prices(read_table(spark, tables_dir, "instrument_static"))
-    joined = enriched.join(broadcast_if_small(refs), enriched["instrument_id"] == refs["isin"], "left")
+    joined = enriched.join(refs, enriched["instrument_id"] == refs["isin"], "left")
     return joined.select("rfq_id", "instrument_id", "price", "ref_price", "avg_price_week")
 
 
