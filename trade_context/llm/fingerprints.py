@@ -24,7 +24,7 @@ UNRELATED = 1.25
 #: A length step is about a tenth of the length; each counts this much, up to ten steps.
 LENGTH_STEP, LENGTH_WEIGHT = 1.1, 0.02
 #: Text that one partition of the neighbour report holds.
-PARTITION_BYTES = 32 << 20
+PARTITION_BYTES = 16 << 20
 _SAMPLES_PER_PARTITION = 20
 
 

@@ -44,7 +44,8 @@ def labelled_sample(
         .select("sampled_id", "label", F.greatest(F.lit(1.0), F.col("rows") / F.lit(float(rows_per_label))).alias("weight"))
     )
     texts = docs.where(F.col(text_col).isNotNull()).select(F.col(id_col).alias("key"), F.col(text_col).alias("text"))
-    return texts.join(chosen, texts["key"] == chosen["sampled_id"]).select("key", "label", "weight", "text")
+    # At most about rows_per_label small rows for each label, so every task can hold them.
+    return texts.join(F.broadcast(chosen), texts["key"] == chosen["sampled_id"]).select("key", "label", "weight", "text")
 
 
 def fit(sample: DataFrame, learn: Callable[[Iterator[pa.RecordBatch]], Any]) -> Any:
