@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from trade_context.plans import batch
-from trade_context.sinks import read_history_table, trade_report_lines, write_history_table, write_snapshot
+from trade_context.schemas import METRIC_COLUMNS, METRIC_WIRE_NAMES, TRADE_REPORT_FIELDS
+from trade_context.sinks import read_history_table, read_snapshots, trade_report_lines, write_history_table, write_snapshot
 from trade_context.sources.trades import load_trade_lines
 
 
@@ -19,7 +21,7 @@ def test_snapshot_rewrite_replaces_only_that_date(spark, scratch):
     write_snapshot(first, path, dt.date(2021, 11, 30))
     second = spark.createDataFrame([(2, "B", 7), (3, "C", 8)], "entity_id long, instrument_id string, trades_year long")
     write_snapshot(second, path, dt.date(2021, 11, 30))
-    rows = spark.read.parquet(path).groupBy("as_of").agg(F.sort_array(F.collect_list("entity_id")).alias("e")).collect()
+    rows = read_snapshots(spark, path).groupBy("as_of").agg(F.sort_array(F.collect_list("entity_id")).alias("e")).collect()
     got = {str(r.as_of): r.e for r in rows}
     assert got == {"2021-11-29": [1], "2021-11-30": [2, 3]}
 
@@ -40,8 +42,30 @@ def test_landed_history_prunes_by_trade_day(spark, data_root, scratch):
 def test_export_lines_keep_ids_and_dirty_text(spark, data_root):
     reports = spark.read.parquet(f"{data_root / 'odd'}/trade_reports.parquet")
     lines = trade_report_lines(reports)
-    sample = {r.trade_report_id: json.loads(r.line) for r in lines.limit(200).collect()}
-    for report_id, obj in sample.items():
-        assert obj["TradeReportId"] == report_id
     back = load_trade_lines(lines.withColumnRenamed("trade_report_id", "line_id"), keep=("line_id",))
     assert back.count() == reports.count()
+
+
+def test_exported_lines_hold_every_field_of_their_report(spark, data_root):
+    tables = str(data_root / "odd")
+    reports = spark.read.parquet(f"{tables}/trade_reports.parquet").collect()
+    expected = Counter(
+        tuple((wire, r[col]) for wire, col, _ in TRADE_REPORT_FIELDS if r[col] is not None) for r in reports
+    )
+    lines = batch.trade_report_export(spark, tables).collect()
+    assert Counter(tuple(json.loads(r.line).items()) for r in lines) == expected
+
+
+def test_published_documents_hold_the_metrics_of_their_request(spark, data_root):
+    tables = str(data_root / "odd")
+    enriched = batch.rfq_batch_enrich(spark, tables).collect()
+    for job, columns in ((batch.metadata_json_documents, METRIC_COLUMNS), (batch.metadata_json_selected, ["liquidity_month"])):
+        expected = Counter((r.rfq_id, *[(METRIC_WIRE_NAMES[c], r[c]) for c in columns]) for r in enriched)
+        documents = [json.loads(r.document) for r in job(spark, tables).collect()]
+        assert Counter((d.pop("id", None), *d.items()) for d in documents) == expected
+
+
+def test_running_a_snapshot_again_replaces_its_date(spark, data_root, scratch):
+    first = batch.pair_profile_snapshot(spark, str(data_root / "sf0.001"), scratch)
+    again = batch.pair_profile_snapshot(spark, str(data_root / "sf0.001"), scratch)
+    assert again.count() == first.select("entity_id", "instrument_id").distinct().count() > 0

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import datetime as dt
+import json
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
 from trade_context import enrich, enrich_as_of
 from trade_context.functions.dates import utc_day
 from trade_context.plans import batch, streams
-from trade_context.schemas import METRIC_COLUMNS
+from trade_context.schemas import HISTORY_SCHEMA, METRIC_COLUMNS, METRIC_WIRE_NAMES
 from trade_context.sources.requests import accepted_requests, parse_rfq_messages
 from trade_context.streaming import (
     BatchFolderSink,
@@ -46,6 +46,8 @@ def test_stream_enrichment_equals_batch(spark, data_root):
 def test_selected_metrics_stream_has_only_its_columns(spark, data_root):
     out = streams.rfq_stream_selected_metrics(spark, str(data_root / "sf0.001"))
     assert out.columns == ["seq_no", "id", "liquidity_month", "buy_pct_week", "buy_pct_month"]
+    every = streams.rfq_stream_enrich(spark, str(data_root / "sf0.001")).select(*out.columns)
+    assert rows_multiset(out.collect()) == rows_multiset(every.collect())
 
 
 def test_daily_clock_values_each_message_at_its_arrival_day(spark, data_root):
@@ -111,9 +113,47 @@ def test_batch_folder_sink_writes_a_replayed_batch_once(spark, scratch):
 
 def test_custom_sink_receives_documents(spark, data_root):
     out = streams.rfq_stream_custom_sink(spark, str(data_root / "sf0.001"))
-    assert out.count() == streams.rfq_stream_enrich(spark, str(data_root / "sf0.001")).count()
-    assert out.where(F.col("document").isNull()).count() == 0
-    assert set(METRIC_COLUMNS) <= set(out.columns)
+    every = streams.rfq_stream_enrich(spark, str(data_root / "sf0.001"))
+    assert rows_multiset(out.drop("document").collect()) == rows_multiset(every.collect())
+    _check_documents(out.collect())
+
+
+def _check_documents(rows):
+    for row in rows:
+        published = json.loads(row.document)
+        assert published.pop("id", None) == row.id
+        assert published == {METRIC_WIRE_NAMES[c]: row[c] for c in METRIC_COLUMNS}
+
+
+def test_daily_clock_documents_reach_the_destination_once(spark, data_root, scratch):
+    tables = str(data_root / "odd")
+    out = streams.rfq_stream_publish_daily_clock(spark, tables, scratch)
+    out = streams.rfq_stream_publish_daily_clock(spark, tables, scratch)  # goes on where the first call stopped
+    expected = streams.rfq_stream_enrich_daily_clock(spark, tables)
+    assert rows_multiset(out.drop("document").collect()) == rows_multiset(expected.collect())
+    _check_documents(out.collect())
+
+
+def test_a_batch_cut_off_before_its_commit_is_written_whole(spark, scratch):
+    Path(scratch, "metadata").write_text('{"id":"a"}')
+    rows = spark.createDataFrame([(1, "a"), (2, "b")], "seq_no long, id string")
+    rows.limit(1).write.parquet(f"{scratch}/delivered/_attempts/cut-off")
+    BatchFolderSink(f"{scratch}/delivered", scratch)(rows, 0)
+    assert sorted(r.seq_no for r in spark.read.parquet(f"{scratch}/delivered").collect()) == [1, 2]
+
+
+def test_plain_text_lines_are_enriched_and_rejected_ones_kept(spark, scratch):
+    # Made-up request lines.
+    lines = ["{'id':'T1','entityId':7,'instrumentId':'AA'}", "{'id':'T1','entityId':7,'instrumentId':'AA'}", "hello", ""]
+    Path(scratch, "feed").mkdir()
+    Path(scratch, "feed", "requests.txt").write_text("\n".join(lines) + "\n")
+    trades = [(1, 7, "AA", 30, 2.0, dt.date(2021, 11, 30), "EUR", 1)]
+    history = spark.createDataFrame(trades, HISTORY_SCHEMA)
+    feed = spark.readStream.text(f"{scratch}/feed")
+    out = streams.rfq_text_feed_enrich(spark, feed, history, f"{scratch}/run").collect()
+    assert [(r.id, r.entity_id, r.trades_today, r.volume_week, r.buy_pct_week) for r in out] == [("T1", 7, 1, 30, 100)] * 2
+    rejects = spark.read.parquet(f"{scratch}/run/out/rejects").collect()
+    assert sorted(r.value for r in rejects) == ["", "hello"]
 
 
 def test_stream_parse_equals_batch_parse(spark, data_root):
@@ -139,7 +179,7 @@ def test_enrichment_stream_restart_lands_every_message_once(spark, data_root, sc
         run.stop()
     enriched = spark.read.parquet(f"{out}/enriched")
     expected = enrich(_accepted(spark, tables).select(*KEY_COLS), history, as_of=batch.VALUATION_DATE)
-    assert rows_multiset(enriched.collect()) == rows_multiset(expected.collect())
+    assert rows_multiset(enriched.select(*expected.columns).collect()) == rows_multiset(expected.collect())
     assert spark.read.text(f"{out}/documents").count() == enriched.count()
     assert spark.read.parquet(f"{out}/rejects").count() + enriched.count() == messages.count()
 
@@ -172,7 +212,7 @@ def test_daily_clock_restart_lands_every_message_once(spark, data_root, scratch)
         run = start_daily_clock_enrichment(read_message_stream(spark, source + "/"), history, out, cp, trigger=DRAIN)
         run.await_all()
         run.stop()
-    landed = spark.read.parquet(f"{out}/enriched").drop("stream", "batch_id")
+    landed = spark.read.parquet(f"{out}/enriched")
     reqs = _accepted(spark, tables).select(*KEY_COLS, utc_day(F.col("received_at")).alias("as_of"))
     expected = enrich_as_of(reqs, history, "as_of", point_in_time=False)
-    assert rows_multiset(landed.collect()) == rows_multiset(expected.collect())
+    assert rows_multiset(landed.select(*expected.columns).collect()) == rows_multiset(expected.collect())

@@ -9,11 +9,12 @@ come back intact. Everything stays inside one ``from_json`` call in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 END_MARKER_FIELD = "__end_of_record__"
+PARSED_COLUMN = "__parsed_json__"
 _END_MARKER = '{"' + END_MARKER_FIELD + '":1}'
 
 # Reader options: single-quoted names and strings; bare names only where asked for.
@@ -31,17 +32,23 @@ def is_blank(text: Column) -> Column:
     return F.coalesce(text.rlike(r"^\s*$"), F.lit(True))
 
 
-def parse_one_object(text: Column, field_names: list[str], *, bare_names: bool = False) -> tuple[Column, Column]:
+def parse_one_object(
+    rows: DataFrame, text: Column, field_names: list[str], *, bare_names: bool = False
+) -> tuple[DataFrame, Column, Column]:
     """Read ``text`` as one JSON object with the given fields, each as text.
 
-    Returns ``(ok, fields)``: ``ok`` is true only when the whole text is exactly one JSON object (single or double
+    Returns ``(rows, ok, fields)``. The rows carry the parsed text in ``PARSED_COLUMN``, to be dropped once the other two
+    have been used. ``ok`` is true only when the whole text is exactly one JSON object (single or double
     quotes; unquoted names too with ``bare_names``); ``fields`` is a struct of the named fields as raw text, matched
     by exact name. A missing field or a JSON null is null; unknown fields are ignored.
     """
     element = T.StructType(text_fields_schema(field_names).fields + [T.StructField(END_MARKER_FIELD, T.IntegerType())])
     wrapped = F.concat(F.lit("["), text, F.lit("," + _END_MARKER + "]"))
     options = LENIENT_JSON_OPTIONS if bare_names else QUOTED_JSON_OPTIONS
-    parsed = F.from_json(wrapped, T.ArrayType(element), options)
+    # Spark copies a plain expression into everything that reads it, but computes a generated column once for each row.
+    once = F.explode_outer(F.array(F.from_json(wrapped, T.ArrayType(element), options)))
+    rows = rows.select("*", once.alias(PARSED_COLUMN))
+    parsed = F.col(PARSED_COLUMN)
     first = parsed.getItem(0)
     ok = (
         text.rlike(r"^\s*\{")
@@ -51,7 +58,7 @@ def parse_one_object(text: Column, field_names: list[str], *, bare_names: bool =
         & (parsed.getItem(1).getField(END_MARKER_FIELD) == 1)
     )
     fields = F.struct(*[first.getField(n).alias(n) for n in field_names])
-    return F.coalesce(ok, F.lit(False)), fields
+    return rows, F.coalesce(ok, F.lit(False)), fields
 
 
 def is_integer_text(text: Column) -> Column:

@@ -21,7 +21,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trade_context.functions.dates import Lookback, as_date_column, lookback_start
+from trade_context.functions.dates import Lookback, as_date_column, in_lookback, lookback_start
 from trade_context.functions.numeric import buy_percentage, exact_price, rounded_mean
 from trade_context.operators.metrics import (
     INSTRUMENT_KEYS,
@@ -230,6 +230,23 @@ def _between(kind: str, measure: str) -> Column:
     return F.col(f"upper_{measure}") - F.col(f"{kind}_{measure}")
 
 
+def custom_metric_at(
+    history: DataFrame, keys: DataFrame, metric: Metric, *, point_in_time: bool, ytd_start: Column | None = None
+) -> DataFrame:
+    """A user-defined metric at each distinct (key, ``as_of``) of ``keys`` that has trades in the lookback.
+
+    Each date meets the days of its own key only, at most as many as the calendar has, if the metric can ``merge`` days.
+    """
+    cols, day = list(metric.key_columns), F.col("trade_date")
+    asked = keys.select(*cols, "as_of").dropna().distinct()
+    trades = history.select(*cols, "trade_date", F.col(metric.column).alias("_value")).dropna(subset=[*cols, "trade_date"])
+    if metric.merge is not None:
+        trades = trades.groupBy(*cols, "trade_date").agg(metric.aggregate(F.col("_value")).alias("_value"))
+    within = in_lookback(day, metric.lookback, F.col("as_of"), point_in_time=point_in_time, ytd_start=ytd_start)
+    combined = (metric.merge or metric.aggregate)(F.col("_value")).alias(metric.name)
+    return asked.join(trades, cols).where(within).groupBy(*cols, "as_of").agg(combined)
+
+
 def enrich_as_of(
     rfqs: DataFrame,
     history: DataFrame,
@@ -239,6 +256,7 @@ def enrich_as_of(
     point_in_time: bool = True,
     ytd_start=None,
     daily: tuple[DataFrame, DataFrame] | None = None,
+    custom: Sequence[Metric] = (),
 ) -> DataFrame:
     """Requests with the chosen metrics, each valued at its own date ``date_col``.
 
@@ -246,7 +264,10 @@ def enrich_as_of(
     future; without it there is no upper bound, as in ``enrich``. A request with a null date gets zeros.
     Results equal ``enrich`` at that date for every request. ``daily`` may pass precomputed (and persisted)
     ``(pair_day_rollup(history), instrument_day_rollup(history))`` in place of ``history``, as a stream does.
+    ``custom`` metrics always need the ``history`` itself.
     """
+    if custom and history is None:
+        raise ValueError("user-defined metrics need the history")
     pair_daily, instrument_daily = daily if daily is not None else (pair_day_rollup(history), instrument_day_rollup(history))
     groups = MetricGroup.from_mask(int(metrics))
     columns = selected_columns(groups)
@@ -311,5 +332,11 @@ def enrich_as_of(
         liq = sums.select("instrument_id", F.col("as_of").alias("_as_of"), _between("month", "qty_sum").alias("liquidity_month"))
         out = out.join(liq, on=["instrument_id", "_as_of"], how="left")
 
+    dated = requests.withColumn("as_of", F.col("_as_of"))
+    for metric in custom:
+        values = custom_metric_at(history, dated, metric, point_in_time=point_in_time, ytd_start=ytd)
+        out = out.join(values.withColumnRenamed("as_of", "_as_of"), on=[*metric.key_columns, "_as_of"], how="left")
+
     filled = [F.coalesce(F.col(c), metric_default(c)).alias(c) for c in columns]
+    filled += [F.coalesce(F.col(m.name), F.lit(m.default)).alias(m.name) for m in custom]
     return out.select(*[F.col(c) for c in rfqs.columns], *filled)

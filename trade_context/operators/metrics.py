@@ -64,6 +64,9 @@ class Metric:
     example ``Metric("max_qty_month", "pair", "month", F.max, "qty")``. Rows outside the lookback reach the
     aggregate as nulls, so it must ignore nulls, as Spark's built-in aggregates do. ``default`` replaces a null
     result, including for requests whose key has no trades.
+
+    ``merge`` combines the results of single days into that of the lookback: ``F.max`` for ``F.max``, ``F.sum`` for
+    ``F.sum`` and ``F.count``. Replays at many dates then read one row per key and day instead of every trade.
     """
 
     name: str
@@ -72,6 +75,7 @@ class Metric:
     aggregate: Callable[[Column], Column] = F.max
     column: str = "qty"
     default: object = 0
+    merge: Callable[[Column], Column] | None = None
 
     @property
     def key_columns(self) -> tuple[str, ...]:

@@ -29,7 +29,7 @@ CHECKS = (
 def trade_load_validation(reports: DataFrame, counterparty_master: DataFrame, instrument_master: DataFrame) -> DataFrame:
     """Count each kind of defect in a trade report load: one row per check, zeros included.
 
-    Defects are counted on rows (copies included) in a single aggregate over the reports. Unknown entities,
+    Defects are counted on rows (copies included) in a single aggregate over the reports, but for resent copies. Unknown entities,
     traders and instruments are found by left joins to the de-duplicated master keys.
     """
     flagged = flag_known(reports, "entity_id", counterparty_master, "legal_entity_id", "_known_entity")
@@ -44,7 +44,6 @@ def trade_load_validation(reports: DataFrame, counterparty_master: DataFrame, in
 
     counts = flagged.agg(
         F.count(F.lit(1)).alias("rows"),
-        (F.count(F.lit(1)) - F.count_distinct("trade_report_id")).alias("resent_copies"),
         count(empty_date).alias("null_date"),
         count(~empty_date & lenient_trade_day(text).isNull()).alias("bad_date"),
         count(trade_day_rolls_over(text)).alias("rolled_date"),
@@ -57,4 +56,7 @@ def trade_load_validation(reports: DataFrame, counterparty_master: DataFrame, in
         count(F.col("last_px") < 0).alias("negative_price"),
         count(~F.coalesce(F.col("side").isin(1, 2), F.lit(False))).alias("bad_side"),
     )
-    return counts.unpivot([], list(CHECKS), "check", "row_count")
+    # Distinct ids need a shuffle of nearly every row, so they are counted by themselves, with no other column.
+    copies = reports.agg((F.count(F.lit(1)) - F.count_distinct("trade_report_id")).alias("resent_copies"))
+    single = [c for c in CHECKS if c != "resent_copies"]
+    return counts.unpivot([], single, "check", "row_count").union(copies.unpivot([], ["resent_copies"], "check", "row_count"))

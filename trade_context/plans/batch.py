@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trade_context.functions.dates import Lookback, utc_day
 from trade_context.operators.enrichment import enrich, enrich_as_of
+from trade_context.operators.curation import judge_reports
+from trade_context.operators.follow_up import follow_up_trades
 from trade_context.operators.history import (
     most_frequent_key,
     trade_side_flags,
@@ -48,7 +49,7 @@ from trade_context.operators.synthetic import (
 from trade_context.plans.workspace import new_run_folder, read_table
 from trade_context.schemas import METRIC_COLUMNS, TRADE_REPORT_FIELDS
 from trade_context.sinks.documents import metadata_documents, write_documents
-from trade_context.sinks.tables import read_history_table, write_history_table, write_snapshot
+from trade_context.sinks.tables import read_history_table, read_snapshots, write_history_table, write_snapshot
 from trade_context.sinks.trade_export import write_trade_reports
 from trade_context.sources.requests import accepted_requests, parse_rfq_messages, rejected_messages, side_flags
 from trade_context.sources.static import counterparties, instruments
@@ -76,7 +77,12 @@ SYNTHETIC_DIMENSION_ROWS = 10
 SELECTED_METRICS_MASK = int(MetricGroup.VOLUME | MetricGroup.LIQUIDITY | MetricGroup.BIAS)
 SELECTED_DOCUMENT_MASK = int(MetricGroup.LIQUIDITY)
 # The desk's custom metric: the largest single trade of the pair over the past month.
-MAX_QTY_MONTH = Metric(name="max_qty_month", keys="pair", lookback=Lookback.MONTH, aggregate=F.max, column="qty", default=0)
+MAX_QTY_MONTH = Metric(name="max_qty_month", keys="pair", lookback=Lookback.MONTH, aggregate=F.max, column="qty", default=0, merge=F.max)
+# Sums and counts for replays: quantity bought by the pair over the month, trades in the instrument since 1 January.
+BUY_QTY_MONTH = Metric(name="buy_qty_month", keys="pair", lookback=Lookback.MONTH, aggregate=F.sum, column="buy_qty", merge=F.sum)
+INSTRUMENT_TRADES_YTD = Metric(
+    name="instrument_trades_ytd", keys="instrument", lookback=Lookback.YTD, aggregate=F.count, column="trade_date", merge=F.sum
+)
 
 HISTORY_OUT = ["trade_report_id", "trader_id", "entity_id", "instrument_id", "qty", "price", "trade_date", "currency", "side"]
 
@@ -86,6 +92,12 @@ def trade_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history_from_reports(read_table(spark, tables_dir, "trade_reports"))
 
 
+def recent_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trade history without the years before the longest lookback of the valuation date."""
+    since = VALUATION_DATE.replace(year=VALUATION_DATE.year - 1)
+    return history_from_reports(read_table(spark, tables_dir, "trade_reports"), since=since)
+
+
 def _requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "quote_requests")
 
@@ -99,22 +111,43 @@ def _request_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rfq_batch_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged quote request with the twelve trade-history metrics at the valuation date."""
-    return enrich(_request_keys(spark, tables_dir), trade_history(spark, tables_dir), as_of=VALUATION_DATE)
+    return enrich(_request_keys(spark, tables_dir), recent_history(spark, tables_dir), as_of=VALUATION_DATE)
 
 
 def rfq_enrich_point_in_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twelve metrics at the valuation date counting only trades dated on or before it."""
     return enrich(
-        _request_keys(spark, tables_dir), trade_history(spark, tables_dir), as_of=VALUATION_DATE, point_in_time=True
+        _request_keys(spark, tables_dir), recent_history(spark, tables_dir), as_of=VALUATION_DATE, point_in_time=True
     )
 
 
 def rfq_replay_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Past requests replayed at their own UTC request date with only the trades dated by then."""
-    reqs = _requests(spark, tables_dir).select(
-        "rfq_id", "entity_id", "instrument_id", utc_day(F.col("requested_at")).alias("request_date")
-    )
-    return enrich_as_of(reqs, trade_history(spark, tables_dir), "request_date", point_in_time=True)
+    return enrich_as_of(_dated_requests(spark, tables_dir), trade_history(spark, tables_dir), "request_date", point_in_time=True)
+
+
+def _dated_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    day = utc_day(F.col("requested_at")).alias("request_date")
+    return _requests(spark, tables_dir).select("rfq_id", "entity_id", "instrument_id", day)
+
+
+def rfq_replay_point_in_time_custom_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Past requests replayed at their own date, with the pair's largest trade quantity of the month before it."""
+    history = trade_history(spark, tables_dir)
+    return enrich_as_of(_dated_requests(spark, tables_dir), history, "request_date", custom=[MAX_QTY_MONTH])
+
+
+def rfq_replay_additive_custom_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Past requests replayed at their own date, with the pair's bought quantity of the month before it and the
+    instrument's trades since 1 January."""
+    history = trade_history(spark, tables_dir).withColumn("buy_qty", F.when(F.col("side") < 2, F.col("qty")))
+    custom = [BUY_QTY_MONTH, INSTRUMENT_TRADES_YTD]
+    return enrich_as_of(_dated_requests(spark, tables_dir), history, "request_date", custom=custom)
+
+
+def rfq_follow_up_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each past request the first day on which its entity then traded its instrument, and how much."""
+    return follow_up_trades(_dated_requests(spark, tables_dir), trade_history(spark, tables_dir))
 
 
 def rfq_enrich_from_landed_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +165,7 @@ def rfq_enrich_selected_metrics(spark: SparkSession, tables_dir: str) -> DataFra
     """Requests with only the volume, liquidity and bias groups (mask 13); other metrics are absent."""
     return enrich(
         _request_keys(spark, tables_dir),
-        trade_history(spark, tables_dir),
+        recent_history(spark, tables_dir),
         as_of=VALUATION_DATE,
         metrics=SELECTED_METRICS_MASK,
     )
@@ -142,7 +175,7 @@ def rfq_enrich_custom_metric(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Requests with the twelve metrics plus the pair's largest trade quantity of the past month."""
     return enrich(
         _request_keys(spark, tables_dir),
-        trade_history(spark, tables_dir),
+        recent_history(spark, tables_dir),
         as_of=VALUATION_DATE,
         custom=[MAX_QTY_MONTH],
     )
@@ -152,7 +185,7 @@ def rfq_enrich_with_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched requests carrying the requesting trader's name and legal entity name from the counterparty master.
     The names come from the request's trader; the metrics use the request's own entity."""
     reqs = _requests(spark, tables_dir).select("rfq_id", "trader_id", "entity_id", "instrument_id")
-    enriched = enrich(reqs, trade_history(spark, tables_dir), as_of=VALUATION_DATE)
+    enriched = enrich(reqs, recent_history(spark, tables_dir), as_of=VALUATION_DATE)
     names = read_table(spark, tables_dir, "counterparty_static").select(
         F.col("trader_id").alias("_trader"), "trader_name", "legal_entity_name"
     )
@@ -187,7 +220,7 @@ def rfq_enrich_entity_from_master(spark: SparkSession, tables_dir: str) -> DataF
         "rfq_id", "trader_id", F.col("entity_id").alias("requested_entity_id"),
         F.col("resolved_entity_id").alias("entity_id"), "instrument_id",
     )
-    enriched = enrich(keyed, trade_history(spark, tables_dir), as_of=VALUATION_DATE)
+    enriched = enrich(keyed, recent_history(spark, tables_dir), as_of=VALUATION_DATE)
     return enriched.select(
         "rfq_id", "trader_id", "requested_entity_id", F.col("entity_id").alias("resolved_entity_id"), "instrument_id",
         *METRIC_COLUMNS,
@@ -208,7 +241,7 @@ def rfq_enrich_with_instrument_price(spark: SparkSession, tables_dir: str) -> Da
     """Requests with their price, the instrument's reference price and the pair's average traded price of the
     past week side by side."""
     reqs = _requests(spark, tables_dir).select("rfq_id", "entity_id", "instrument_id", "price")
-    enriched = enrich(reqs, trade_history(spark, tables_dir), as_of=VALUATION_DATE, metrics=MetricGroup.AVG_PRICE)
+    enriched = enrich(reqs, recent_history(spark, tables_dir), as_of=VALUATION_DATE, metrics=MetricGroup.AVG_PRICE)
     refs = instrument_reference_prices(read_table(spark, tables_dir, "instrument_static"))
     joined = enriched.join(refs, enriched["instrument_id"] == refs["isin"], "left")
     return joined.select("rfq_id", "instrument_id", "price", "ref_price", "avg_price_week")
@@ -264,15 +297,25 @@ def instrument_liquidity_month(spark: SparkSession, tables_dir: str) -> DataFram
     return instrument_liquidity(trade_history(spark, tables_dir), as_of=VALUATION_DATE)
 
 
-def pair_profile_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Nightly snapshot of the eleven pair metrics for every pair of the history, stored under its valuation date
-    (rewriting a date replaces that date only) and read back."""
+def pair_profile_snapshot(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Nightly snapshot of the eleven pair metrics for every pair of the history, stored under its valuation date in the
+    table at ``path`` (a fresh one by default) and read back. Running a date again replaces that date's rows only."""
     profile = pair_profile(trade_history(spark, tables_dir), as_of=VALUATION_DATE, groups=PAIR_GROUPS, all_pairs=True)
-    pair_cols = selected_columns(PAIR_GROUPS)
-    path = new_run_folder(spark, "pair_profile_snapshot") + "/snapshot"
-    write_snapshot(profile.select("entity_id", "instrument_id", *pair_cols), path, VALUATION_DATE)
-    stored = spark.read.parquet(path).where(F.col("as_of") == F.lit(VALUATION_DATE))
-    return stored.select(F.col("as_of").cast("date").alias("as_of"), "entity_id", "instrument_id", *pair_cols)
+    path = path or new_run_folder(spark, "pair_profile_snapshot") + "/snapshot"
+    write_snapshot(profile, path, VALUATION_DATE)
+    stored = read_snapshots(spark, path).where(F.col("as_of") == F.lit(VALUATION_DATE))
+    return stored.select("as_of", "entity_id", "instrument_id", *selected_columns(PAIR_GROUPS))
+
+
+def pair_metrics_without_resent_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The eleven pair metrics as reported, and again (``*_once``) with each resent trade report counted once."""
+    history, cols = trade_history(spark, tables_dir), selected_columns(PAIR_GROUPS)
+    every = pair_profile(history, as_of=VALUATION_DATE, all_pairs=True)
+    once = pair_profile(history.dropDuplicates(["trade_report_id"]), as_of=VALUATION_DATE, all_pairs=True)
+    once = once.withColumnsRenamed({c: f"{c}_once" for c in cols})
+    return every.join(once, ["entity_id", "instrument_id"]).select(
+        "entity_id", "instrument_id", *cols, *[f"{c}_once" for c in cols]
+    )
 
 
 def pair_profile_month_ends_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -345,7 +388,7 @@ def trades_for_busiest_instrument(spark: SparkSession, tables_dir: str) -> DataF
 
 def trades_in_month_lookback(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trades inside the month lookback of the valuation date, with no upper bound."""
-    return trades_in_lookback(trade_history(spark, tables_dir), Lookback.MONTH, as_of=VALUATION_DATE).select(*HISTORY_OUT)
+    return trades_in_lookback(recent_history(spark, tables_dir), Lookback.MONTH, as_of=VALUATION_DATE).select(*HISTORY_OUT)
 
 
 def trade_side_flags_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -369,16 +412,10 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trade_history_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load trade export lines into the history: one row per line that is one JSON object. The history lands as a
     Parquet table and unreadable lines in a quarantine table; the landed history is returned."""
-    # Both outputs come from one parse of the lines; the parsed rows are kept (spilling to disk) between the writes.
-    parsed = parse_trade_lines(_lines(spark, tables_dir)).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parse_trade_lines(_lines(spark, tables_dir))
     run = new_run_folder(spark, "trade_history_load")
-    try:
-        history_from_parsed_lines(parsed, keep=("line_id",)).write.parquet(f"{run}/history")
-        parsed.where(F.col("load_status") == "rejected").select("line_id", "file_name", "line").write.parquet(
-            f"{run}/rejects"
-        )
-    finally:
-        parsed.unpersist()
+    history_from_parsed_lines(parsed, keep=("line_id",)).write.parquet(f"{run}/history")
+    parsed.where(F.col("load_status") == "rejected").select("line_id", "file_name", "line").write.parquet(f"{run}/rejects")
     return spark.read.parquet(f"{run}/history")
 
 
@@ -402,6 +439,17 @@ def trade_history_from_reports(spark: SparkSession, tables_dir: str) -> DataFram
     return read_history_table(spark, path, schema).select(*HISTORY_OUT)
 
 
+def trade_history_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A clean trade history: resent copies removed and instrument ids matched to the master. All reports land in one
+    table by verdict, so those that cannot be used are quarantined beside the clean ones, with the reason."""
+    judged = judge_reports(read_table(spark, tables_dir, "trade_reports"), read_table(spark, tables_dir, "instrument_static"))
+    path = new_run_folder(spark, "trade_history_curated") + "/reports"
+    judged.write.partitionBy("verdict").parquet(path)
+    clean = spark.read.schema(judged.schema).parquet(path).where(F.col("verdict") == "clean")
+    renamed = clean.drop("trade_date").withColumnsRenamed({"day": "trade_date", "last_qty": "qty", "last_px": "price"})
+    return renamed.select(*HISTORY_OUT)
+
+
 def trade_load_validation_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Defect counts of the trade report load, one row per check."""
     return trade_load_validation(
@@ -446,7 +494,7 @@ def _published(spark: SparkSession, enriched: DataFrame, job: str) -> DataFrame:
 def metadata_json_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each enriched request published as one JSON document under the wire names, written to a JSON-lines sink
     and read back."""
-    enriched = enrich(_request_keys(spark, tables_dir), trade_history(spark, tables_dir), as_of=VALUATION_DATE)
+    enriched = enrich(_request_keys(spark, tables_dir), recent_history(spark, tables_dir), as_of=VALUATION_DATE)
     return _published(spark, enriched, "metadata_json_documents")
 
 
@@ -454,7 +502,7 @@ def metadata_json_selected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request documents carrying only the liquidity group (mask 4)."""
     enriched = enrich(
         _request_keys(spark, tables_dir),
-        trade_history(spark, tables_dir),
+        recent_history(spark, tables_dir),
         as_of=VALUATION_DATE,
         metrics=SELECTED_DOCUMENT_MASK,
     )

@@ -1,13 +1,14 @@
 """Writers: published metadata documents, trade report JSON lines and Parquet tables."""
 
 from trade_context.sinks.documents import metadata_document, metadata_documents, write_documents
-from trade_context.sinks.tables import read_history_table, write_history_table, write_snapshot
+from trade_context.sinks.tables import read_history_table, read_snapshots, write_history_table, write_snapshot
 from trade_context.sinks.trade_export import trade_report_line, trade_report_lines, write_trade_reports
 
 __all__ = [
     "metadata_document",
     "metadata_documents",
     "read_history_table",
+    "read_snapshots",
     "trade_report_line",
     "trade_report_lines",
     "write_documents",

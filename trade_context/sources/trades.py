@@ -6,11 +6,13 @@ its text. Schemas are fixed; nothing is inferred.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trade_context.functions.dates import lenient_trade_day
-from trade_context.functions.json_text import is_blank, parse_one_object
+from trade_context.functions.json_text import PARSED_COLUMN, is_blank, parse_one_object
 from trade_context.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA, TRADE_REPORT_FIELDS
 
 LOADED = "loaded"
@@ -18,13 +20,20 @@ BLANK = "blank"
 REJECTED = "rejected"
 
 
-def history_from_reports(reports: DataFrame, *, keep: tuple[str, ...] = ("trade_report_id",)) -> DataFrame:
+def history_from_reports(
+    reports: DataFrame, *, keep: tuple[str, ...] = ("trade_report_id",), since: dt.date | None = None
+) -> DataFrame:
     """Typed trade capture reports (15 columns) as the trade history.
 
     ``security_id`` becomes ``instrument_id``, ``last_qty`` ``qty`` and ``last_px`` ``price``; the trade day comes
     from the ``trade_date`` text only, never from the transaction time. Resent copies are kept. ``keep`` names
     report columns carried in front of the history columns.
+
+    With ``since`` the trades of earlier years are left out by their date's text, which the Parquet scan can filter on; a
+    day past a month's end never rolls into another year, as December has 31 days.
     """
+    if since is not None:
+        reports = reports.where(F.col("trade_date") >= f"{since.year:04d}")
     return reports.select(
         *[F.col(c) for c in keep],
         F.col("trader_id"),
@@ -52,11 +61,11 @@ def parse_trade_lines(lines: DataFrame, text_col: str = "line") -> DataFrame:
     """
     wire_names = [w for w, _, _ in TRADE_REPORT_FIELDS]
     text = F.col(text_col)
-    ok, fields = parse_one_object(text, wire_names)
+    lines, ok, fields = parse_one_object(lines, text, wire_names)
     status = F.when(is_blank(text), F.lit(BLANK)).when(ok, F.lit(LOADED)).otherwise(F.lit(REJECTED))
     parsed = lines.withColumns({"load_status": status, "_fields": fields})
     typed = {col: _typed(F.col("_fields").getField(wire), typ) for wire, col, typ in TRADE_REPORT_FIELDS}
-    return parsed.withColumns(typed).drop("_fields")
+    return parsed.withColumns(typed).drop("_fields", PARSED_COLUMN)
 
 
 def history_from_parsed_lines(parsed: DataFrame, *, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:

@@ -5,6 +5,7 @@ from trade_context.streaming.rfq_stream import (
     StreamRun,
     land_requests,
     messages_from_kafka,
+    messages_from_lines,
     read_message_stream,
     start_daily_clock_enrichment,
     start_enrichment,
@@ -20,6 +21,7 @@ __all__ = [
     "append_trade_history",
     "land_requests",
     "messages_from_kafka",
+    "messages_from_lines",
     "read_line_stream",
     "read_message_stream",
     "start_daily_clock_enrichment",
