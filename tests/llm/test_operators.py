@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import math
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -153,6 +155,24 @@ def test_classes_match_every_pair_compared(spark):
     assert near_duplicates.near_duplicates(empty(spark)).count() == 0
 
 
+def test_light_edits_of_an_absent_text_are_all_linked(spark):
+    texts = []
+    for k in range(200):
+        draw, edited = random.Random(k), [f"w{i}" for i in range(400)]
+        for at in draw.sample(range(400), 6):
+            edited[at] = f"edit{k}x{at}"
+        texts.append(edited)
+    runs = [{tuple(w[i : i + 5]) for i in range(396)} for w in texts]
+    group = list(range(200))
+    for a, b in itertools.combinations(range(200), 2):
+        if len(runs[a] & runs[b]) >= 0.8 * len(runs[a] | runs[b]):
+            low, high = sorted((group[a], group[b]))
+            group = [low if g == high else g for g in group]
+    assert 20 < len(set(group)) < 195
+    docs = spark.createDataFrame([(k, " ".join(w)) for k, w in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs).collect()} == dict(enumerate(group))
+
+
 def test_registers_agree_as_often_as_weighted_sets_overlap():
     keys = np.arange(1, 301, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     agreed = []

@@ -4,13 +4,16 @@ A text is a set of runs of five words, weighted by how often each occurs. Every
 whose rate is its weight to the registers of a signature, and the first arrival at a register keeps it; a run stops as
 soon as it comes too late for all of them. Two texts agree in a register about as often as their weighted runs overlap.
 
-Texts that agree in a whole band of registers are candidates. In each band's group only its best connected text is
-compared with the others, so candidates grow with the texts and not with their pairs; the true overlap of the runs then
-decides, and linked texts form a class. Equal texts count once throughout.
+Texts that agree in a whole band of registers are candidates; the true overlap of their runs decides, and linked texts
+form a class. In each band's group its best connected text is compared with the others first, so copies of one text cost
+as many comparisons as there are copies. The texts of groups that are not one class by then are grouped anew by their
+rarest runs, and more and more texts at a time are compared with the rest of their group, until any two texts of a group
+were compared or are in one class. Equal texts count once throughout.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +29,9 @@ SIMILARITY = 0.8
 REGISTERS = 128  # a power of two
 BAND_REGISTERS = 5
 BANDS = REGISTERS // BAND_REGISTERS
+#: From round to round so many times more texts of a group are compared with the rest of it.
+SHARES_GROWTH = 32
+RUN_SLOTS = 1 << 20
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -137,6 +143,54 @@ def components(links: DataFrame) -> DataFrame:
             return found
 
 
+def _undecided(members: DataFrame) -> DataFrame:
+    """The members of groups whose texts are of several components."""
+    ends = members.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return members.join(ends.where("low != high").select("band"), "band", "left_semi")
+
+
+def _by_rare_runs(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The same texts grouped by the rarest runs of each, so many that any two texts alike enough have one in common.
+
+    A passage that many otherwise different texts quote puts them in one band's group, but is not among their rarest runs.
+    Counts by slot suffice, as any order that holds for all texts finds every pair. ``left`` counts a text's runs from this
+    one on in that order.
+    """
+    texts = members.select("node", "size", "met", "component").distinct()
+    texts = landed(texts.join(sets.withColumnRenamed("content", "node"), "node"), "dedup-undecided")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(RUN_SLOTS, np.int64)
+        for batch in batches:
+            for value in batch.column("runs"):
+                np.add.at(total, np.frombuffer(value.as_py(), np.uint32) % RUN_SLOTS, 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
+
+    counted = texts.select("runs").mapInArrow(count, "slot bigint, n bigint").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    total = np.zeros(RUN_SLOTS, np.int64)
+    total[np.asarray(counted["slot"])] = np.asarray(counted["n"])
+    uses = members.sparkSession.sparkContext.broadcast(total)
+
+    def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, 256):
+                part = batch.slice(first, 256)
+                found, left = [], []
+                for value in part.column("runs"):
+                    runs = np.frombuffer(value.as_py(), np.uint32)
+                    # Alike texts share this part of the runs of each at least, so not all of it can come later.
+                    shared = max(1, math.ceil(similarity * len(runs) - 1e-6))
+                    found.append(runs[np.lexsort((runs, uses.value[runs % RUN_SLOTS]))[: len(runs) - shared + 1]])
+                    left.append(len(runs) - np.arange(len(found[-1]), dtype=np.int32))
+                row = np.repeat(np.arange(len(found)), [len(f) for f in found])
+                columns = [part.column(c).take(pa.array(row)) for c in ("node", "size", "met", "component")]
+                places = [pa.array(np.concatenate(found).astype(np.int64)), pa.array(np.concatenate(left))]
+                yield pa.RecordBatch.from_arrays([*places, *columns], ["band", "left", "node", "size", "met", "component"])
+
+    return texts.mapInArrow(rarest, "band bigint, left int, node bigint, size int, met bigint, component bigint")
+
+
 def near_duplicates(
     docs: DataFrame, *, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -148,38 +202,42 @@ def near_duplicates(
     id and text repeat their result. ``text_hash`` is ``xxhash64`` of the text.
     """
     signed = landed(_signed(docs, id_col, text_col), "dedup-signatures")
-    texts = signed.where(F.octet_length("runs") > 0).select("content", "bands").dropDuplicates(["content"])
-    members = texts.select(F.col("content").alias("node"), F.explode("bands").alias("band"))
+    size = (F.octet_length("runs") / 4).cast("int")
+    texts = signed.where(size > 0).select("content", "bands", size.alias("size")).dropDuplicates(["content"])
+    members = texts.select(F.col("content").alias("node"), "size", F.explode("bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = landed(members.join(shared, "band"), "dedup-members")
     # How many texts each one meets over all bands: originals meet more than their altered copies do.
     met = members.groupBy("node").agg(F.sum("n").alias("met"))
-    members = landed(members.join(met, "node").select("band", "node", "met"), "dedup-members")
     sets = signed.select("content", "runs").dropDuplicates(["content"])
     sets = landed(sets.join(met.select(F.col("node").alias("content")), "content", "left_semi"), "dedup-sets")
-    links = None
-    found = members.select("node", F.col("node").alias("component")).distinct()
-    while True:
-        # In each band's group the best connected text not yet compared there meets the texts of other components.
-        placed = members.join(found, "node")
-        best = F.max_by(F.struct("node", "component"), F.struct("met", "node")).alias("hub")
-        hubs = placed.groupBy("band").agg(best, F.min("component").alias("low"), F.max("component").alias("high"))
-        hubs = landed(hubs.where("low != high").select("band", "hub.node", "hub.component"), "dedup-hubs")
-        hubs = hubs.toDF("band", "hub", "hub_component")
-        pairs = placed.join(hubs, "band").where("component != hub_component")
-        pairs = pairs.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+    members = members.join(met, "node").select("band", "node", "size", F.col("size").alias("left"), "met", F.col("node").alias("component"))
+    members = landed(members, "dedup-members")
+    links, found, shares = None, None, 1
+    while not members.isEmpty():
+        # The best connected text of each share of a group meets the group's texts of other components.
+        best = F.max_by(F.struct("node", "size", "left", "component"), F.struct("met", "node")).alias("hub")
+        hubs = members.groupBy("band", F.pmod("node", F.lit(shares)).alias("share")).agg(best)
+        hubs = landed(hubs.select("band", *[F.col(f"hub.{c}").alias(f"hub_{c}") for c in ("node", "size", "left", "component")]), "dedup-hubs")
+        # No more than the runs left on both sides can be shared, if this is the first shared one.
+        wanted = similarity / (1 + similarity) * (F.col("size") + F.col("hub_size"))
+        near = F.least("left", "hub_left") >= wanted - 1e-6
+        pairs = members.join(hubs, "band").where((F.col("component") != F.col("hub_component")) & near)
+        pairs = pairs.select(F.least("node", "hub_node").alias("a"), F.greatest("node", "hub_node").alias("b")).distinct()
         new = landed(_verified(landed(pairs, "dedup-pairs"), sets, similarity), "dedup-links")
-        if new.isEmpty():
-            break
-        links = new if links is None else landed(links.union(new), "dedup-links")
-        found = members.select("node").distinct().join(components(links), "node", "left")
-        found = landed(found.select("node", F.coalesce("component", "node").alias("component")), "dedup-components")
-        stood = hubs.select("band", F.col("hub").alias("node"), F.lit(True).alias("stood"))
-        members = members.join(stood, ["band", "node"], "left")
-        met = F.when(F.col("stood"), F.lit(0)).otherwise(F.col("met")).alias("met")
-        members = landed(members.select("band", "node", met), "dedup-members")
+        # A text that has met its whole group leaves it, and a group goes when its other texts are of one component.
+        members = members.join(hubs.select("band", F.col("hub_node").alias("node")), ["band", "node"], "left_anti")
+        if not new.isEmpty():
+            links = new if links is None else landed(links.union(new), "dedup-links")
+            found = components(links)
+            joined = found.withColumnRenamed("component", "joined")
+            members = members.join(joined, "node", "left").withColumn("component", F.coalesce("joined", "component")).drop("joined")
+        members = landed(_undecided(landed(members, "dedup-members")), "dedup-members")
+        if shares == 1 and not members.isEmpty():
+            members = landed(_undecided(landed(_by_rare_runs(members, sets, similarity), "dedup-rare-runs")), "dedup-members")
+        shares *= SHARES_GROWTH
     rows = signed.select("doc_id", "text_hash", "content")
-    if links is not None:
+    if found is not None:
         rows = rows.join(found.withColumnRenamed("node", "content"), "content", "left")
         rows = rows.withColumn("content", F.coalesce("component", "content"))
     first = F.min(F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("text_hash"))).alias("first")
