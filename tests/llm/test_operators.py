@@ -173,6 +173,17 @@ def test_light_edits_of_an_absent_text_are_all_linked(spark):
     assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs).collect()} == dict(enumerate(group))
 
 
+def test_a_passage_repeated_in_one_text_only_does_not_part_a_pair(spark):
+    texts = []
+    for k in range(20):
+        plain = " ".join(f"t{k}w{i}" for i in range(304))
+        passage = " ".join(f"t{k}p{i}" for i in range(50))
+        texts += [plain, " ".join([plain, *[passage] * 200])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {k: k - k % 2 for k in range(40)}
+
+
 def test_registers_agree_as_often_as_weighted_sets_overlap():
     keys = np.arange(1, 301, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     agreed = []

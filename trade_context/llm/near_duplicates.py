@@ -1,8 +1,9 @@
 """Near-duplicates by probability MinHash, banding and exact verification.
 
-A text is a set of runs of five words, weighted by how often each occurs. Every run sends arrivals of a random process
-whose rate is its weight to the registers of a signature, and the first arrival at a register keeps it; a run stops as
-soon as it comes too late for all of them. Two texts agree in a register about as often as their weighted runs overlap.
+A text is a set of runs of five words. Every run sends arrivals of a random process whose rate is its weight to the
+registers of a signature, and the first arrival at a register keeps it; a run stops as soon as it comes too late for all
+of them. Two texts agree in a register about as often as their weighted runs overlap. One signature weights runs by how
+often each occurs; another weights all alike, so that a passage repeated in one text only does not hide what both share.
 
 Texts that agree in a whole band of registers are candidates; the true overlap of their runs decides, and linked texts
 form a class. In each band's group its best connected text is compared with the others first, so copies of one text cost
@@ -83,19 +84,27 @@ def _signed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     """(doc_id, text_hash, content, runs, bands) of each document with a text; equal words give equal content."""
 
     def sign(batch: pa.RecordBatch) -> list[pa.Array]:
-        contents, sets, keys = [], [], []
+        contents, sets, keys, sizes = [], [], [], []
         hashes = np.asarray(batch.column("text_hash"))
         for first, data, offsets in text.slices(batch.column("text")):
             rows = len(offsets) - 1
             runs, count, row, whole = word_runs(data, offsets)
-            keys.append(bands(signatures(runs, 1 + np.log(count), row, rows)))
+            weighted = bands(signatures(runs, 1 + np.log(count), row, rows))
+            # Where no run repeats, both signatures are the same.
+            repeating = np.unique(row[count > 1])
+            own = np.isin(row, repeating)
+            at = np.searchsorted(repeating, row[own])
+            plain = bands(signatures(runs[own], np.ones(len(at)), at, len(repeating)))
+            owner = np.append(np.arange(rows), repeating)
+            keys.append(np.concatenate([weighted, plain])[np.argsort(owner, kind="stable")])
+            sizes.append(np.bincount(owner, minlength=rows) * BANDS)
             # Texts without words are alike only if they are equal.
             contents.append(np.where(whole == 0, hashes[first : first + rows], whole.view(np.int64)))
             short = (runs >> np.uint64(32)).astype(np.uint32)  # sorted within each row
             cut = np.searchsorted(row, np.arange(rows + 1))
             sets += [short[a:b].tobytes() for a, b in zip(cut[:-1], cut[1:], strict=True)]
         flat = np.concatenate([k.ravel() for k in keys] or [np.zeros(0, np.int64)])
-        listed = pa.ListArray.from_arrays(pa.array(np.arange(batch.num_rows + 1) * BANDS, pa.int32()), pa.array(flat))
+        listed = pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate([[0], *sizes])), pa.int32()), pa.array(flat))
         content = np.concatenate(contents or [np.zeros(0, np.int64)])
         return [pa.array(content), pa.array(sets, pa.binary()), listed]
 
@@ -204,7 +213,7 @@ def near_duplicates(
     signed = landed(_signed(docs, id_col, text_col), "dedup-signatures")
     size = (F.octet_length("runs") / 4).cast("int")
     texts = signed.where(size > 0).select("content", "bands", size.alias("size")).dropDuplicates(["content"])
-    members = texts.select(F.col("content").alias("node"), "size", F.explode("bands").alias("band"))
+    members = texts.select(F.col("content").alias("node"), "size", F.explode(F.array_distinct("bands")).alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     members = landed(members.join(shared, "band"), "dedup-members")
     # How many texts each one meets over all bands: originals meet more than their altered copies do.
