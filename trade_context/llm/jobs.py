@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from trade_context.llm import (
     decontamination,
+    fill_in_middle,
     fingerprints,
     language,
     language_model,
@@ -120,3 +121,19 @@ def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_lm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is to a language model of all others."""
     return language_model.score_documents(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def document_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rearranged for fill-in-the-middle training, as digests of the result and of the text restored from it."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    cut = fill_in_middle.fill_in_middle(docs)
+    restored = fill_in_middle.restore(F.col("text"), F.col("form"))
+    return cut.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.col("text").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(restored.cast("binary"), 256).alias("restored_sha256"),
+    )
