@@ -13,6 +13,7 @@ from trade_context.llm import (
     language_model,
     mixing,
     near_duplicates,
+    personal_data,
     quality,
     secret_scan,
     sharding,
@@ -137,3 +138,24 @@ def document_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2(F.col("text").cast("binary"), 256).alias("output_sha256"),
         F.sha2(restored.cast("binary"), 256).alias("restored_sha256"),
     )
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The personal data in each document: what the rules find by kind, and where it and what the tagger adds stand."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    tagger = personal_data.train_tagger(personal_data.label_by_rules(docs))
+    found = personal_data.find_personal_data(docs, tagger)
+    by_rule = F.filter("personal_data", lambda s: s["by_rule"])
+
+    def places(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter(by_rule, lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        *[number(k) for k in personal_data.KINDS],
+        F.sha2(places(by_rule).cast("binary"), 256).alias("base_sha256"),
+        places(F.col("personal_data")).alias("spans"),
+    )
