@@ -127,6 +127,7 @@ def mix_sources(
     documents and seed always give the same mix. Input columns of the added names are replaced.
     """
     sizes = docs.select(F.col(source_col).alias("source"), _draw(seed, id_col).alias("place"), n_words(F.col(text_col)).alias("size"))
+    sizes = sizes.groupBy("source", "place").agg(F.sum("size").alias("size"))  # rows that share an id are taken together
     plan = landed(plan_mix(landed(sizes, "mixing-sizes"), weights, share=share, most_epochs=most_epochs), "mixing-plan")
     kept = without(docs, ["size", *plan.columns, "copies"])
     sized = kept.withColumn("size", n_words(F.col(text_col)))

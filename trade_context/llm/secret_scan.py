@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from re import _constants as op
 from re import _parser
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -229,11 +230,11 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, *, text_col:
         scanner, found = scanners[0], []
         for _, data, offsets in text.slices(batch.column(text_col)):
             raw = data.tobytes()
+            characters = np.append(0, np.cumsum((data & 0xC0) != 0x80))
             for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist(), strict=True):
-                own = raw[a:b]
                 spans = []
-                for start, rule, end in scanner.scan(own):
-                    before = len(own[:start].decode())
+                for start, rule, end in scanner.scan(raw[a:b]):
+                    before = int(characters[a + start] - characters[a])
                     spans.append({"kind": rules[rule].kind, "start": before, "end": before + end - start})
                 found.append(spans)
         span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
