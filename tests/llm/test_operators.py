@@ -236,3 +236,12 @@ def test_classifiers_on_held_out_documents(spark):
     none = labels.where("toxic > 1")
     assert toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, none)).where("toxicity >= 0.5").isEmpty()
     assert quality.score_quality(docs, quality.train_quality(docs, none)).count() == 602
+
+
+def test_cutting_leaks_leaves_an_ellipsis_and_drops_what_is_empty(spark):
+    benchmark = spark.createDataFrame([("i", "red blue green"), ("j", "é ß")], "item_id string, text string")
+    texts = {"é, red blue GREEN! éa": "é, …! éa", "red blue green": None, "a é ß red blue green. b": "a …. b", "x": "x", "": "", None: None}
+    docs = spark.createDataFrame([(t, str(t)) for t in texts], "text string, was string")
+    cut = {r.was: r.text for r in decontamination.cut_leaks(decontamination.find_leaks(docs, benchmark)).collect()}
+    assert "red blue green" not in cut and len(cut) == len(texts) - 1
+    assert all(texts[None if k == "None" else k] == v for k, v in cut.items())

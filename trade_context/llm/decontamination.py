@@ -23,7 +23,7 @@ from trade_context.llm import text
 WINDOW = 10
 #: Benchmark text that one pass over the documents searches for; a larger benchmark takes more passes.
 BLOCK_BYTES = 16 << 20
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
 #: Every so many positions of the text keep their place in the suffix order.
 SAMPLE_EVERY = 8
 END, GAP, FIRST_WORD = 0, 1, 2
@@ -290,18 +290,10 @@ def cut_leaks(docs: DataFrame, *, text_col: str = "text") -> DataFrame:
     nothing else is left is dropped. Texts without spans come back unchanged, null and empty ones included.
     """
 
-    def cut(batch: pa.RecordBatch) -> list[pa.Array]:
-        texts = batch.column(text_col).to_pylist()
-        for row, spans in enumerate(batch.column("leak_spans").to_pylist()):
-            if spans:
-                raw, kept, at = texts[row].encode(), [], 0
-                for span in spans:
-                    kept += [raw[at : span["start"]], OMITTED.encode()]
-                    at = span["end"]
-                texts[row] = b"".join([*kept, raw[at:]]).decode()
-        return [pa.array(texts, batch.column(text_col).type)]
-
-    order = docs.columns
-    left = text.add_columns(docs, cut, f"`{text_col}` string").select(*[F.col(f"`{c}`") for c in order])
+    raw, spans = F.col(text_col).cast("binary"), F.col("leak_spans")
+    begins = F.concat(F.array(F.lit(0).cast("bigint")), F.transform(spans, lambda s: s["end"]))
+    ends = F.concat(F.transform(spans, lambda s: s["start"]), F.array(F.octet_length(text_col).cast("bigint")))
+    kept = F.zip_with(begins, ends, lambda a, b: F.substring(raw, (a + 1).cast("int"), (b - a).cast("int")).cast("string"))
+    left = docs.withColumn(text_col, F.when(F.size(spans) > 0, F.array_join(kept, OMITTED)).otherwise(F.col(text_col)))
     emptied = (F.size("leak_spans") > 0) & ~F.regexp_replace(text_col, OMITTED, "").rlike("[0-9A-Za-z\\x{80}-\\x{10FFFF}]")
     return left.where(~F.coalesce(emptied, F.lit(False)))
