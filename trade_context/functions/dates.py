@@ -13,6 +13,8 @@ TRADE_DAY_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})\z"
 
 MICROS_PER_DAY = 86_400_000_000
 
+REPORT_TIME_PATTERN = r"^[0-9]{8}-[0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
 
 def lenient_trade_day(text: Column | str) -> Column:
     """Read a trade day from its text the way the trade feed means it.
@@ -51,6 +53,13 @@ def trade_day_rolls_over(text: Column | str) -> Column:
     return F.coalesce(rolled.isNotNull() & (F.dayofmonth(rolled) != day), F.lit(False))
 
 
+def report_time(text: Column | str) -> Column:
+    """The time a report came in, from its text ``yyyyMMdd-HH:mm:ss`` in UTC; null for any other text."""
+    text = F.col(text) if isinstance(text, str) else text
+    stamp = F.try_to_timestamp(F.concat(text, F.lit(" +0000")), F.lit("yyyyMMdd-HH:mm:ss Z"))
+    return F.when(text.rlike(REPORT_TIME_PATTERN), stamp)
+
+
 def utc_day(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     ts = F.col(ts) if isinstance(ts, str) else ts

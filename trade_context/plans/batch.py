@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 
 from trade_context.functions.dates import Lookback, utc_day
 from trade_context.operators.enrichment import enrich, enrich_as_of
+from trade_context.operators.as_reported import enrich_as_reported
 from trade_context.operators.curation import judge_reports
 from trade_context.operators.follow_up import follow_up_trades
+from trade_context.operators.follow_up_score import followed, score_follow_up, train_follow_up
 from trade_context.operators.history import (
     most_frequent_key,
     trade_side_flags,
@@ -58,12 +60,15 @@ from trade_context.sources.trades import (
     history_from_reports,
     load_summary,
     parse_trade_lines,
+    reported_history,
     read_trade_json_lines,
     trade_line_rejects,
 )
 
 # Nightly valuation date of the landed history.
 VALUATION_DATE = dt.date(2021, 11, 30)
+# First day whose requests get a follow-up score; the model learns from those whose days were over by then.
+FIRST_SCORED, FOLLOW_UP_DAYS = dt.date(2021, 7, 1), 7
 # Start of the desk's volume-since-start report.
 VOLUME_SINCE_START = dt.date(2020, 3, 15)
 # First and last day of the landed trade history.
@@ -126,6 +131,15 @@ def rfq_replay_as_of(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich_as_of(_dated_requests(spark, tables_dir), trade_history(spark, tables_dir), "request_date", point_in_time=True)
 
 
+def rfq_replay_as_reported(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Past requests replayed at their own moment, with only the trades whose reports had come in by then."""
+    requests = _requests(spark, tables_dir).select(
+        "rfq_id", "entity_id", "instrument_id", utc_day("requested_at").alias("request_date"), "requested_at"
+    )
+    history = reported_history(read_table(spark, tables_dir, "trade_reports"))
+    return enrich_as_reported(requests, history, "requested_at").drop("requested_at")
+
+
 def _dated_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     day = utc_day(F.col("requested_at")).alias("request_date")
     return _requests(spark, tables_dir).select("rfq_id", "entity_id", "instrument_id", day)
@@ -145,6 +159,15 @@ def rfq_replay_additive_custom_metric(spark: SparkSession, tables_dir: str) -> D
     return enrich_as_of(_dated_requests(spark, tables_dir), history, "request_date", custom=custom)
 
 
+def rfq_follow_up_score(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each recent request was to be followed by a trade within a week, learnt from the requests before them."""
+    requests, history = _dated_requests(spark, tables_dir), trade_history(spark, tables_dir)
+    learnt_until = FIRST_SCORED - dt.timedelta(days=FOLLOW_UP_DAYS + 1)
+    model = train_follow_up(requests.where(F.col("request_date") <= learnt_until), history, days=FOLLOW_UP_DAYS)
+    recent = followed(requests.where(F.col("request_date") >= FIRST_SCORED), history, days=FOLLOW_UP_DAYS)
+    return score_follow_up(recent, history, model)
+
+
 def rfq_follow_up_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each past request the first day on which its entity then traded its instrument, and how much."""
     return follow_up_trades(_dated_requests(spark, tables_dir), trade_history(spark, tables_dir))

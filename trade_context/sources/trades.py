@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trade_context.functions.dates import lenient_trade_day
+from trade_context.functions.dates import lenient_trade_day, report_time
 from trade_context.functions.json_text import PARSED_COLUMN, is_blank, parse_one_object
 from trade_context.schemas import HISTORY_COLUMNS, HISTORY_SCHEMA, TRADE_REPORT_FIELDS
 
@@ -47,6 +47,12 @@ def history_from_reports(
     )
 
 
+def reported_history(reports: DataFrame) -> DataFrame:
+    """The trade history with ``reported_at``, when each report came in; null if its transaction time can't be read."""
+    history = history_from_reports(reports, keep=("trade_report_id", "transact_time"))
+    return history.withColumn("reported_at", report_time("transact_time")).drop("transact_time")
+
+
 def _typed(text: Column, data_type) -> Column:
     return text.try_cast(data_type) if data_type.typeName() != "string" else text
 
