@@ -9,10 +9,9 @@ from trade_context import MetricGroup, enrich
 from trade_context.schemas import METRIC_COLUMNS, METRIC_TYPES
 from trade_context.sinks.documents import metadata_documents
 from trade_context.sources.trades import empty_history
-from tests.trade_sets import ENTITY, INSTRUMENT, history_from_lines, report_line, request, set_lines
+from tests.trade_sets import DIARY_DAY, ENTITY, INSTRUMENT, diary_lines, history_from_lines, report_line, request
 
 AS_OF = dt.date(2021, 7, 30)
-SAME_DAY = dt.date(2020, 10, 15)
 
 
 def _one(spark, scratch, lines, as_of=AS_OF, **kw):
@@ -37,8 +36,8 @@ def test_future_trades_count_without_upper_bound(spark, scratch):
 
 
 def test_year_to_date_start_may_lie_over_a_year_back(spark, scratch):
-    row = _one(spark, scratch, set_lines("old"), ytd_start=dt.date(2017, 3, 2))
-    assert row.volume_ytd == 400000
+    row = _one(spark, scratch, diary_lines(), as_of=DIARY_DAY, ytd_start=dt.date(2021, 3, 30))
+    assert row.volume_ytd == 201 and row.volume_year == 170
 
 
 def test_average_price_ties_go_up(spark, scratch):
@@ -62,17 +61,17 @@ def test_odd_sides(spark, scratch):
 
 
 def test_unknown_or_null_entity_still_gets_liquidity(spark, scratch):
-    history = history_from_lines(spark, scratch, set_lines("same_day"))
+    history = history_from_lines(spark, scratch, diary_lines())
     reqs = spark.createDataFrame(
         [("unknown", 42, INSTRUMENT), ("null", None, INSTRUMENT)], "rfq_id string, entity_id long, instrument_id string"
     )
-    for row in enrich(reqs, history, as_of=SAME_DAY).collect():
-        assert row.liquidity_month == 800000
+    for row in enrich(reqs, history, as_of=DIARY_DAY).collect():
+        assert row.liquidity_month == 136
         assert all(row[c] == 0 for c in METRIC_COLUMNS if c != "liquidity_month")
 
 
 def test_empty_history_gives_typed_zeros(spark):
-    out = enrich(request(spark), empty_history(spark), as_of=SAME_DAY)
+    out = enrich(request(spark), empty_history(spark), as_of=DIARY_DAY)
     row = out.first()
     assert all(row[c] == 0 for c in METRIC_COLUMNS)
     types = {f.name: f.dataType for f in out.schema.fields}
@@ -80,30 +79,30 @@ def test_empty_history_gives_typed_zeros(spark):
 
 
 def test_instrument_text_is_data_not_code(spark, scratch):
-    history = history_from_lines(spark, scratch, set_lines("same_day"))
-    row = enrich(request(spark, instrument="x' OR '1'='1"), history, as_of=SAME_DAY).first()
+    history = history_from_lines(spark, scratch, diary_lines())
+    row = enrich(request(spark, instrument="x' OR '1'='1"), history, as_of=DIARY_DAY).first()
     assert all(row[c] == 0 for c in METRIC_COLUMNS)
 
 
 def test_repeated_requests_are_each_answered(spark, scratch):
-    history = history_from_lines(spark, scratch, set_lines("same_day"))
-    rows = enrich(request(spark, n=2), history, as_of=SAME_DAY).collect()
+    history = history_from_lines(spark, scratch, diary_lines())
+    rows = enrich(request(spark, n=2), history, as_of=DIARY_DAY).collect()
     assert len(rows) == 2 and rows[0] == rows[1]
-    assert rows[0].trades_today == 5
+    assert rows[0].trades_week == 5
 
 
 def test_selected_groups_publish_only_their_fields(spark, scratch):
-    history = history_from_lines(spark, scratch, set_lines("same_day"))
-    out = enrich(request(spark), history, as_of=SAME_DAY, metrics=MetricGroup.LIQUIDITY)
+    history = history_from_lines(spark, scratch, diary_lines())
+    out = enrich(request(spark), history, as_of=DIARY_DAY, metrics=MetricGroup.LIQUIDITY)
     assert out.columns == ["rfq_id", "entity_id", "instrument_id", "liquidity_month"]
     doc = json.loads(metadata_documents(out, id_col="rfq_id").first().document)
-    assert doc == {"id": "r1", "liquidityVolume": 800000}
+    assert doc == {"id": "r1", "liquidityVolume": 136}
 
 
 def test_mask_bits_above_the_groups_are_ignored(spark, scratch):
-    history = history_from_lines(spark, scratch, set_lines("same_day"))
-    assert enrich(request(spark), history, as_of=SAME_DAY, metrics=32 | 4).columns[-1] == "liquidity_month"
-    assert enrich(request(spark), history, as_of=SAME_DAY, metrics=0).columns == ["rfq_id", "entity_id", "instrument_id"]
+    history = history_from_lines(spark, scratch, diary_lines())
+    assert enrich(request(spark), history, as_of=DIARY_DAY, metrics=32 | 4).columns[-1] == "liquidity_month"
+    assert enrich(request(spark), history, as_of=DIARY_DAY, metrics=0).columns == ["rfq_id", "entity_id", "instrument_id"]
 
 
 def test_misspelled_instrument_key_loads_as_null(spark, scratch):

@@ -1,4 +1,4 @@
-"""Answers worked out by hand from small trade sets, through the JSON-lines loader and the enrichment."""
+"""All twelve metrics of the diary, worked out by hand, through the JSON-lines loader and the enrichment."""
 
 from __future__ import annotations
 
@@ -7,45 +7,50 @@ import datetime as dt
 import pytest
 
 from trade_context import enrich
-from tests.trade_sets import ENTITY, INSTRUMENT, TRADER, day, history_from_lines, report_line, request, set_lines
-
-# Five trades of 800,000 in all at a mean price of 100.4; the sets differ in days, sides and keys.
-GOLDEN = [
-    ("same_day", "2020-10-15", {"trades_today": 5, "trades_week": 5, "trades_year": 5}),
-    ("spread", "2020-10-15", {"trades_today": 1, "trades_week": 2, "trades_year": 4}),
-    ("spread", "2022-10-15", {"trades_today": 0, "trades_week": 0, "trades_year": 0}),
-    ("same_day", "2020-10-15", {"volume_week": 800000, "volume_month": 800000, "volume_year": 800000}),
-    ("spread", "2020-10-15", {"volume_week": 500000, "volume_month": 500000, "volume_year": 700000}),
-    ("spread", "2022-10-15", {"volume_week": 0, "volume_month": 0, "volume_year": 0}),
-    ("old", "2017-12-31", {"volume_ytd": 800000}),
-    ("old", "2018-12-31", {"volume_ytd": 0}),
-    ("same_day", "2020-10-15", {"liquidity_month": 800000}),
-    ("many_entities", "2020-10-15", {"liquidity_month": 650000}),
-    ("old", "2020-10-15", {"liquidity_month": 0}),
-    ("mixed_sides", "2020-10-15", {"buy_pct_week": 0, "buy_pct_month": 40}),
-    ("all_buys", "2020-10-15", {"buy_pct_week": 0, "buy_pct_month": 100}),
-    ("thirds", "2020-10-15", {"buy_pct_week": 67, "buy_pct_month": 33}),
-    ("same_day", "2020-10-15", {"avg_price_week": 100}),
-    ("old", "2020-10-15", {"avg_price_week": 0}),
+from trade_context.schemas import METRIC_COLUMNS
+from tests.trade_sets import (
+    DIARY_DAY,
+    ENTITY,
+    INSTRUMENT,
+    OTHER_ENTITY,
+    OTHER_INSTRUMENT,
+    diary_lines,
+    history_from_lines,
+    request,
+)
+
+COUNTS = ["trades_today", "trades_week", "trades_month", "trades_year"]
+VOLUMES = ["volume_week", "volume_month", "volume_year", "volume_ytd", "liquidity_month"]
+RATIOS = ["buy_pct_week", "buy_pct_month", "avg_price_week"]
+
+# entity, instrument, day, whether later trades are left out; then the values of COUNTS, VOLUMES and RATIOS
+ANSWERS = [
+    # 5 of the week: 3 buys (side 0 is one) and 2 sales at a mean of 12.45; of the month 4 buys and 3 sales
+    (ENTITY, INSTRUMENT, DIARY_DAY, False, [2, 5, 7, 10], [69, 99, 170, 118, 136], [60, 57, 12]),
+    # without the trade of 2 April, at a mean of 12.5625
+    (ENTITY, INSTRUMENT, DIARY_DAY, True, [1, 4, 6, 9], [26, 56, 127, 75, 93], [50, 50, 13]),
+    # a month later only 31 March and 2 April are left in the month, and 31 March 2021 has left the year
+    (ENTITY, INSTRUMENT, dt.date(2022, 4, 30), False, [0, 0, 2, 9], [0, 50, 141, 118, 50], [0, 100, 0]),
+    (OTHER_ENTITY, INSTRUMENT, DIARY_DAY, False, [0, 0, 1, 1], [0, 37, 37, 37, 136], [0, 0, 0]),
+    # 30 February is 2 March
+    (ENTITY, OTHER_INSTRUMENT, dt.date(2022, 3, 9), True, [0, 1, 1, 1], [41, 41, 41, 41, 41], [100, 100, 4]),
+    (ENTITY, OTHER_INSTRUMENT, dt.date(2022, 3, 10), True, [0, 0, 1, 1], [0, 41, 41, 41, 41], [0, 100, 0]),
 ]
 
 
-@pytest.mark.parametrize("point_in_time", [False, True])
-@pytest.mark.parametrize("name,as_of,expected", GOLDEN)
-def test_golden_values(spark, scratch, name, as_of, expected, point_in_time):
-    history = history_from_lines(spark, scratch, set_lines(name))
-    row = enrich(request(spark), history, as_of=day(as_of), point_in_time=point_in_time).first()
-    for column, value in expected.items():
-        assert row[column] == value, (name, as_of, column)
-
-
-def test_loader_reads_all_fields(spark, scratch):
-    lines = [
-        report_line(trader=TRADER, qty=70000, price=87.125, date="2017-03-04", side=1, report_id=9),
-        report_line(instrument="XS9900000041", qty=20000, date="2017-03-04", side=2),
-    ]
-    rows = history_from_lines(spark, scratch, lines).collect()
-    assert len(rows) == 2
-    first = next(r for r in rows if r.qty == 70000)
-    assert (first.trader_id, first.entity_id, first.instrument_id) == (TRADER, ENTITY, INSTRUMENT)
-    assert (first.price, first.trade_date, first.currency, first.side) == (87.125, dt.date(2017, 3, 4), "EUR", 1)
+@pytest.mark.parametrize("entity,instrument,as_of,point_in_time,counts,volumes,ratios", ANSWERS)
+def test_diary(spark, scratch, entity, instrument, as_of, point_in_time, counts, volumes, ratios):
+    history = history_from_lines(spark, scratch, diary_lines())
+    row = enrich(request(spark, entity, instrument), history, as_of=as_of, point_in_time=point_in_time).first()
+    expected = dict(zip(COUNTS + VOLUMES + RATIOS, counts + volumes + ratios, strict=True))
+    assert {c: row[c] for c in METRIC_COLUMNS} == expected
+
+
+def test_loader_reads_every_history_column(spark, scratch):
+    loaded = history_from_lines(spark, scratch, diary_lines())
+    row = loaded.where("qty = 41").first().asDict()
+    assert row == {
+        "trader_id": 905, "entity_id": 71, "instrument_id": "ZZ00000BOND2", "qty": 41, "price": 4.0,
+        "trade_date": dt.date(2022, 3, 2), "currency": "CHF", "side": 1,
+    }
+    assert loaded.count() == 14 and loaded.where("trade_date is null").count() == 1

@@ -1,6 +1,7 @@
-"""Small trade sets for tests, written as single-quoted JSON lines the way the trade feed sends them.
+"""One made-up diary of trades, and helpers that write trades as the feed's single-quoted JSON lines.
 
-The ids, names and prices are made up for the tests.
+The diary is laid around 31 March 2022: most rows lie on the first day of a lookback that ends then, or one day before it.
+Every quantity is another prime number, so that a sum shows which trades are in it.
 """
 
 from __future__ import annotations
@@ -12,22 +13,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trade_context.sources.trades import load_trade_lines, read_trade_json_lines
 
-ENTITY = 4100200300400500601
-INSTRUMENT = "XS9900000017"
-TRADER = 8200300400500600702
-OTHER_ENTITIES = (5100200300400500603, 5100200300400500604)
-
-# (qty, price, side) of the five base rows.
-BASE = [(300000, 101.25, 1), (100000, 98.5, 1), (200000, 102.0, 2), (50000, 99.75, 2), (150000, 100.5, 2)]
-
-SETS = {
-    "old": ["2017-03-01", "2017-03-01", "2017-03-02", "2017-03-02", "2017-03-03"],
-    "same_day": ["2020-10-15"] * 5,
-    "spread": ["2020-10-15", "2018-10-2", "2020-10-09", "2020-02-31", "2019-11-20"],
-    "many_entities": ["2020-10-15", "2020-10-2", "2020-09-20", "2020-02-31", "2020-10-01"],
-    "mixed_sides": ["2020-10-01"] * 5,
-    "all_buys": ["2020-10-01"] * 5,
-}
+ENTITY, OTHER_ENTITY, TRADER = 71, 72, 905
+INSTRUMENT, OTHER_INSTRUMENT = "ZZ00000BOND1", "ZZ00000BOND2"
+DIARY_DAY = dt.date(2022, 3, 31)
+
+# (entity, instrument, day as written, quantity, price, side)
+DIARY = [
+    (ENTITY, INSTRUMENT, "2022-04-02", 43, 12.0, 1),  # after the day
+    (ENTITY, INSTRUMENT, "2022-03-31", 7, 10.5, 1),
+    (ENTITY, INSTRUMENT, "2022-3-28", 3, 20.0, 2),
+    (ENTITY, INSTRUMENT, "2022-03-25", 5, 8.25, 0),
+    (ENTITY, INSTRUMENT, "2022-03-24", 11, 11.5, 2),  # first day of the week
+    (ENTITY, INSTRUMENT, "2022-03-23", 13, 99.0, 2),
+    (ENTITY, INSTRUMENT, "2022-2-28", 17, 1.0, 1),  # first day of the month, which February cuts short
+    (ENTITY, INSTRUMENT, "2022-02-27", 19, 1.0, 2),
+    (ENTITY, INSTRUMENT, "2021-12-31", 23, 1.0, 1),  # before the calendar year
+    (ENTITY, INSTRUMENT, "2021-03-31", 29, 1.0, 1),  # first day of the twelve months
+    (ENTITY, INSTRUMENT, "2021-03-30", 31, 1.0, 1),
+    (ENTITY, INSTRUMENT, "31/03/2022", 61, 1.0, 1),  # no day
+    (OTHER_ENTITY, INSTRUMENT, "2022-03-01", 37, 6.0, 2),
+    (ENTITY, OTHER_INSTRUMENT, "2022-02-30", 41, 4.0, 1),  # two days past the end of February
+]
 
 
 def report_line(
@@ -35,58 +41,24 @@ def report_line(
     trader=TRADER,
     entity=ENTITY,
     instrument=INSTRUMENT,
-    qty=500000,
-    price=139.648,
+    qty=90,
+    price=7.5,
     date="2021-07-30",
     side=1,
     report_id=1,
-    order_id=1,
-    currency="EUR",
     instrument_key="SecurityID",
 ) -> str:
-    fields = [
-        f"'TraderId':{trader}",
-        f"'EntityId':{entity}",
-        "'MsgType':35",
-        f"'TradeReportId':{report_id}",
-        "'PreviouslyReported':'N'",
-        f"'{instrument_key}':'{instrument}'" if instrument is not None else f"'{instrument_key}':null",
-        "'SecurityIdSource':4",
-        f"'LastQty':{qty}" if qty is not None else "'LastQty':null",
-        f"'LastPx':{price}" if price is not None else "'LastPx':null",
-        f"'TradeDate':'{date}'" if date is not None else "'TradeDate':null",
-        "'TransactTime':'20210730-10:00:00'",
-        "'NoSides':1",
-        f"'Side':{side}" if side is not None else "'Side':null",
-        f"'OrderID':{order_id}",
-        f"'Currency':'{currency}'",
-    ]
-    return "{" + ", ".join(fields) + "}"
+    """One trade report; a field that is None is null, and the fields that the loader ignores are left out."""
+    fields = {
+        "TraderId": trader, "EntityId": entity, "TradeReportId": report_id, instrument_key: instrument, "LastQty": qty,
+        "LastPx": price, "TradeDate": date, "Side": side, "Currency": "CHF",
+    }
+    written = (f"'{k}': {'null' if v is None else repr(v)}" for k, v in fields.items())
+    return "{" + ", ".join(written) + "}"
 
 
-def set_lines(name: str) -> list[str]:
-    if name == "thirds":
-        dates = ["2020-10-12"] * 3 + ["2020-10-01"] * 3
-        sides = [1, 1, 2, 2, 2, 2]
-        rows = BASE[:3] * 2
-        return [
-            report_line(qty=q, price=p, side=s, date=d, report_id=i + 1)
-            for i, ((q, p, _), s, d) in enumerate(zip(rows, sides, dates))
-        ]
-    lines = []
-    for i, ((qty, price, side), date) in enumerate(zip(BASE, SETS[name])):
-        entity, instrument = ENTITY, INSTRUMENT
-        if name == "many_entities":
-            if i == 0:
-                entity = OTHER_ENTITIES[0]
-            if i == 3:
-                entity = OTHER_ENTITIES[1]
-            if i == 1:
-                instrument, qty = "XS9900000033", 10000
-        if name == "all_buys":
-            side = 1
-        lines.append(report_line(entity=entity, instrument=instrument, qty=qty, price=price, side=side, date=date, report_id=i + 1))
-    return lines
+def diary_lines() -> list[str]:
+    return [report_line(entity=e, instrument=i, date=d, qty=q, price=p, side=s) for e, i, d, q, p, s in DIARY]
 
 
 def history_from_lines(spark: SparkSession, folder: str, lines: list[str]) -> DataFrame:
@@ -99,7 +71,3 @@ def history_from_lines(spark: SparkSession, folder: str, lines: list[str]) -> Da
 
 def request(spark: SparkSession, entity=ENTITY, instrument=INSTRUMENT, rfq_id="r1", n: int = 1) -> DataFrame:
     return spark.createDataFrame([(rfq_id, entity, instrument)] * n, "rfq_id string, entity_id long, instrument_id string")
-
-
-def day(text: str) -> dt.date:
-    return dt.date.fromisoformat(text)
