@@ -92,3 +92,10 @@ def test_trade_line_status(spark):
         "struct<line_id:bigint,trader_id:bigint,entity_id:bigint,instrument_id:string,qty:bigint,price:double,"
         "trade_date:date,currency:string,side:int>"
     )
+
+
+def test_a_text_cannot_bring_its_own_end_marker(spark):
+    """Made-up messages that try to pass for one object."""
+    texts = ['{"id":"A"},{"__end_of_record__":1}] junk', '{"id":"A"},{"__end_of_record__":1}', '{"id":"A","__end_of_record__":1}']
+    parsed = parse_rfq_messages(spark.createDataFrame([(t,) for t in texts], "value string"))
+    assert [r.accepted for r in parsed.collect()] == [False, False, True]

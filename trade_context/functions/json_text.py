@@ -3,8 +3,9 @@
 Spark's JSON reader accepts single quotes and bare field names, but it stops after the first value of a text and
 ignores whatever follows it, and it gives null rather than a corrupt record for blank text. To know that a text
 is exactly one JSON object, the text is read as the first element of a two-element array whose second element is
-a fixed end marker: trailing junk, a second object or a truncated object all break the array, and the marker must
-come back intact. Everything stays inside one ``from_json`` call in the JVM.
+an end marker: trailing junk, a second object or a truncated object all break the array, and the marker must
+come back intact. It holds a hash of the text, so no text can bring the marker itself. Everything stays inside one
+``from_json`` call in the JVM.
 """
 
 from __future__ import annotations
@@ -15,7 +16,6 @@ from pyspark.sql import types as T
 
 END_MARKER_FIELD = "__end_of_record__"
 PARSED_COLUMN = "__parsed_json__"
-_END_MARKER = '{"' + END_MARKER_FIELD + '":1}'
 
 # Reader options: single-quoted names and strings; bare names only where asked for.
 QUOTED_JSON_OPTIONS = {"allowSingleQuotes": "true", "allowUnquotedFieldNames": "false", "mode": "PERMISSIVE"}
@@ -42,8 +42,9 @@ def parse_one_object(
     quotes; unquoted names too with ``bare_names``); ``fields`` is a struct of the named fields as raw text, matched
     by exact name. A missing field or a JSON null is null; unknown fields are ignored.
     """
-    element = T.StructType(text_fields_schema(field_names).fields + [T.StructField(END_MARKER_FIELD, T.IntegerType())])
-    wrapped = F.concat(F.lit("["), text, F.lit("," + _END_MARKER + "]"))
+    element = T.StructType(text_fields_schema(field_names).fields + [T.StructField(END_MARKER_FIELD, T.LongType())])
+    mark = F.xxhash64(text)
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"' + END_MARKER_FIELD + '":'), mark, F.lit("}]"))
     options = LENIENT_JSON_OPTIONS if bare_names else QUOTED_JSON_OPTIONS
     # Spark copies a plain expression into everything that reads it, but computes a generated column once for each row.
     once = F.explode_outer(F.array(F.from_json(wrapped, T.ArrayType(element), options)))
@@ -54,8 +55,7 @@ def parse_one_object(
         text.rlike(r"^\s*\{")
         & (F.size(parsed) == 2)
         & first.isNotNull()
-        & first.getField(END_MARKER_FIELD).isNull()
-        & (parsed.getItem(1).getField(END_MARKER_FIELD) == 1)
+        & (parsed.getItem(1).getField(END_MARKER_FIELD) == mark)
     )
     fields = F.struct(*[first.getField(n).alias(n) for n in field_names])
     return rows, F.coalesce(ok, F.lit(False)), fields

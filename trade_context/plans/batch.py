@@ -27,6 +27,7 @@ from trade_context.operators.history import (
     trades_in_lookback,
 )
 from trade_context.operators.metrics import PAIR_GROUPS, Metric, MetricGroup, pair_profile, selected_columns
+from trade_context.operators.nightly import load_nights
 from trade_context.operators.quality import trade_load_validation
 from trade_context.operators.rankings import most_liquid_instruments, number_in_order, top_entities_per_instrument
 from trade_context.operators.rollups import (
@@ -330,6 +331,15 @@ def pair_profile_snapshot(spark: SparkSession, tables_dir: str, path: str | None
     return stored.select("as_of", "entity_id", "instrument_id", *selected_columns(PAIR_GROUPS))
 
 
+def pair_profile_nightly_update(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The profile of each pair after every night whose export files touched it, from day totals stored at ``path`` and
+    updated from the new files alone."""
+    path = path or new_run_folder(spark, "pair_profile_nightly_update")
+    load_nights(spark, read_table(spark, tables_dir, "trade_report_lines"), f"{path}/totals", f"{path}/profiles")
+    profiles = read_snapshots(spark, f"{path}/profiles")
+    return profiles.select("as_of", "entity_id", "instrument_id", *selected_columns(PAIR_GROUPS))
+
+
 def pair_metrics_without_resent_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The eleven pair metrics as reported, and again (``*_once``) with each resent trade report counted once."""
     history, cols = trade_history(spark, tables_dir), selected_columns(PAIR_GROUPS)
