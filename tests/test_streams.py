@@ -216,3 +216,20 @@ def test_daily_clock_restart_lands_every_message_once(spark, data_root, scratch)
     reqs = _accepted(spark, tables).select(*KEY_COLS, utc_day(F.col("received_at")).alias("as_of"))
     expected = enrich_as_of(reqs, history, "as_of", point_in_time=False)
     assert rows_multiset(landed.select(*expected.columns).collect()) == rows_multiset(expected.collect())
+
+
+def test_nothing_has_arrived_yet(spark, data_root, scratch):
+    """Watched folders without a file give empty tables of the usual shape."""
+    for name in ("rfq_messages", "trade_report_lines", "trade_reports"):
+        Path(f"{scratch}/{name}.parquet").mkdir()
+    spark.read.parquet(f"{data_root}/sf0.001/trade_reports.parquet").limit(3).write.parquet(f"{scratch}/some/trade_reports.parquet")
+    Path(f"{scratch}/some/rfq_messages.parquet").mkdir()
+    for job, folder in (
+        (streams.rfq_stream_parse, scratch),
+        (streams.trade_history_stream_append, scratch),
+        (streams.rfq_stream_enrich_live_trades, scratch),
+        (streams.rfq_stream_enrich_daily_clock, f"{scratch}/some"),
+    ):
+        empty, usual = job(spark, folder), job(spark, str(data_root / "sf0.001"))
+        assert empty.count() == 0
+        assert [(f.name, f.dataType) for f in empty.schema] == [(f.name, f.dataType) for f in usual.schema]
