@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from trade_context.functions.dates import Lookback, as_date_column, in_lookback, lookback_start
 from trade_context.functions.numeric import buy_percentage, exact_price, rounded_mean
+from trade_context.operators.day_spans import over_spans
 from trade_context.operators.metrics import (
     INSTRUMENT_KEYS,
     PAIR_GROUPS,
@@ -235,13 +236,18 @@ def custom_metric_at(
 ) -> DataFrame:
     """A user-defined metric at each distinct (key, ``as_of``) of ``keys`` that has trades in the lookback.
 
-    Each date meets the days of its own key only, at most as many as the calendar has, if the metric can ``merge`` days.
+    If the metric can ``merge`` days, each lookback up to its date is put together from ready blocks of days. Otherwise, and
+    for lookbacks without an end, each date meets the trades (or the days) of its own key.
     """
     cols, day = list(metric.key_columns), F.col("trade_date")
     asked = keys.select(*cols, "as_of").dropna().distinct()
     trades = history.select(*cols, "trade_date", F.col(metric.column).alias("_value")).dropna(subset=[*cols, "trade_date"])
     if metric.merge is not None:
         trades = trades.groupBy(*cols, "trade_date").agg(metric.aggregate(F.col("_value")).alias("_value"))
+        if point_in_time:
+            first_day = lookback_start(metric.lookback, F.col("as_of"), ytd_start)
+            found = over_spans(trades, asked.withColumn("_first", first_day), cols, "_value", metric.merge, first_day="_first", last_day="as_of")
+            return found.select(*cols, "as_of", F.col("_value").alias(metric.name))
     within = in_lookback(day, metric.lookback, F.col("as_of"), point_in_time=point_in_time, ytd_start=ytd_start)
     combined = (metric.merge or metric.aggregate)(F.col("_value")).alias(metric.name)
     return asked.join(trades, cols).where(within).groupBy(*cols, "as_of").agg(combined)

@@ -26,8 +26,10 @@ from trade_context.operators.history import (
     trades_for_pair,
     trades_in_lookback,
 )
+from trade_context.operators.latest_trades import latest_trades
 from trade_context.operators.metrics import PAIR_GROUPS, Metric, MetricGroup, pair_profile, selected_columns
 from trade_context.operators.nightly import load_nights
+from trade_context.operators.price_bands import daily_price_sketches, price_bands
 from trade_context.operators.quality import trade_load_validation
 from trade_context.operators.rankings import most_liquid_instruments, number_in_order, top_entities_per_instrument
 from trade_context.operators.rollups import (
@@ -160,6 +162,24 @@ def rfq_replay_additive_custom_metric(spark: SparkSession, tables_dir: str) -> D
     return enrich_as_of(_dated_requests(spark, tables_dir), history, "request_date", custom=custom)
 
 
+def rfq_replay_price_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Past requests with the usual traded price range of their instrument over the week, month and year before them."""
+    day = utc_day(F.col("requested_at")).alias("request_date")
+    requests = _requests(spark, tables_dir).select("rfq_id", "instrument_id", day, "price")
+    return price_bands(requests, daily_price_sketches(trade_history(spark, tables_dir)), "request_date")
+
+
+def rfq_latest_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Past requests with the five latest trades of their entity in their instrument, one row each."""
+    reports = read_table(spark, tables_dir, "trade_reports")
+    history = history_from_reports(reports, keep=("trade_report_id", "transact_time"))
+    found = latest_trades(_dated_requests(spark, tables_dir), history, "request_date")
+    wire_names = {"trade_date": "trade_day", "qty": "last_qty", "price": "last_px"}
+    return found.withColumnsRenamed(wire_names).select(
+        "rfq_id", "entity_id", "instrument_id", "request_date", "rank", "trade_report_id", "trade_day", "side", "last_qty", "last_px"
+    )
+
+
 def rfq_follow_up_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each recent request was to be followed by a trade within a week, learnt from the requests before them."""
     requests, history = _dated_requests(spark, tables_dir), trade_history(spark, tables_dir)
