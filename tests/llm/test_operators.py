@@ -97,15 +97,18 @@ def test_edited_texts_stay_nearer_than_other_texts(spark):
     assert len(alike) == 1
 
 
-def test_language_model_scores_match_plain_counting(spark):
-    texts = [prose(k, 30, "a b c d") for k in range(40)]
+@pytest.mark.parametrize("common, top", [(2.0**-20, 2.0**-11), (2.0**-20, 1), (0.02, 0.1), (1, 1)])
+def test_language_model_scores_match_plain_counting(spark, common, top):
+    """Whichever counts are held by every task, and however rare a word is."""
+    rare = " ".join(f"w{k}" for k in range(300))
+    texts = [f"{prose(k, 30, 'a b c d')} {prose(k % 30, 12, rare)}" for k in range(40)] + [prose(k, 5, rare) for k in range(20)]
     docs = table(spark, texts).dropDuplicates(["doc_id"])
     single, pairs, uses = Counter(), Counter(), Counter()
     collected = docs.collect()
     for r in collected:
         w = words(r.text)
         single.update(w), pairs.update(zip(w, w[1:])), uses.update(w[:-1])
-    got = {r.doc_id: r for r in language_model.score_documents(docs).collect()}
+    got = {r.doc_id: r for r in language_model.score_documents(docs, common_share=common, top_share=top).collect()}
     for r in collected:
         w, known = words(r.text), 0
         own = Counter(zip(w, w[1:]))
@@ -115,7 +118,7 @@ def test_language_model_scores_match_plain_counting(spark):
             known += elsewhere > 0
             score += math.log(elsewhere / uses[a]) if elsewhere else math.log(0.4 * single[b] / single.total())
         assert (got[r.doc_id].n_words, got[r.doc_id].n_known) == (len(w), known)
-        assert got[r.doc_id].log_score == (pytest.approx(score / len(w), abs=0.05) if w else None)
+        assert got[r.doc_id].log_score == (pytest.approx(score / len(w), abs=0.001) if w else None)
     assert language_model.score_documents(empty(spark)).count() == 0
 
 
