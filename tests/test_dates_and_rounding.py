@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import functions as F
 
 from trade_context.functions import Lookback, buy_percentage, lenient_trade_day, lookback_start, round_half_up
 from trade_context.functions.dates import trade_day_rolls_over, utc_day
+from trade_context.sources.trades import reported_history
 
 
 def test_lenient_trade_day(spark):
@@ -74,3 +76,10 @@ def test_utc_day_ignores_session_zone(spark):
         assert df.select(utc_day(F.col("ts"))).first()[0] == dt.date(2021, 11, 30)
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_reading_dates_makes_short_code(spark, data_root, capsys):
+    reports = spark.read.parquet(str(data_root / "sf0.001" / "trade_reports.parquet"))
+    reported_history(reports).select("trade_date", "reported_at").dropna().explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 2000  # the JVM leaves methods above 8000 uncompiled, and a query adds its own code to this
