@@ -5,13 +5,14 @@ from __future__ import annotations
 import datetime as dt
 import math
 import random
+import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
-from trade_context.operators.day_spans import over_spans
+from trade_context.operators.day_spans import over_spans, over_spans_in_place
 from trade_context.operators.interest import recent_interest
 from trade_context.operators.latest_trades import latest_trades
 from trade_context.operators.price_bands import daily_price_sketches, price_bands
@@ -31,6 +32,14 @@ def test_spans_hold_each_of_their_days_once(spark):
         got = {tuple(r)[:3]: r.value for r in over_spans(daily, asked, ["key"], "value", merge).collect()}
         inside = {s: [v for (k, d), v in days.items() if k == s[0] and s[1] <= d <= s[2]] for s in spans}
         assert got == {s: plain(v) for s, v in inside.items() if v}
+    for merge, two, plain in ((F.sum, lambda a, b: a + b, sum), (F.max, F.greatest, max)):
+        got = {tuple(r)[:3]: r.value for r in over_spans_in_place(daily, asked, ["key"], "value", merge, two).collect()}
+        assert got == {s: plain(v) for s, v in inside.items() if v}
+
+
+def test_no_sketch_is_shuffled_once_per_lookback(spark, data_root):
+    plan = batch.rfq_replay_price_bands(spark, str(data_root / "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\([^)]*lookback", plan)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

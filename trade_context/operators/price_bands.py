@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trade_context.functions.dates import Lookback, lookback_start
-from trade_context.operators.day_spans import over_spans
+from trade_context.operators.day_spans import over_spans_in_place
 
 SHARES = (0.05, 0.5, 0.95)
 #: Size of a quantile sketch. A price found has a rank within about 0.3 % of the one asked for; up to this many are exact.
@@ -44,7 +44,9 @@ def price_bands(
     spans = asked.withColumn("_back", lookback).select(
         "instrument_id", day.alias("last_day"), F.col("_back.name").alias("lookback"), F.col("_back.first_day").alias("first_day")
     )
-    found = over_spans(sketches, spans, ["instrument_id"], "prices", lambda s: F.kll_merge_agg_double(s, SKETCH_SIZE))
+    found = over_spans_in_place(
+        sketches, spans, ["instrument_id"], "prices", lambda s: F.kll_merge_agg_double(s, SKETCH_SIZE), F.kll_sketch_merge_double
+    )
     columns = []
     for b in lookbacks:
         sketch = F.max(F.when(F.col("lookback") == b.value, F.col("band")))
