@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from trade_context.plans import batch
 from trade_context.schemas import METRIC_COLUMNS, METRIC_WIRE_NAMES, TRADE_REPORT_FIELDS
 from trade_context.sinks import read_history_table, read_snapshots, trade_report_lines, write_history_table, write_snapshot
+from trade_context.sinks.trade_export import write_trade_reports
 from trade_context.sources.trades import load_trade_lines
 
 
@@ -69,3 +70,17 @@ def test_running_a_snapshot_again_replaces_its_date(spark, data_root, scratch):
     first = batch.pair_profile_snapshot(spark, str(data_root / "sf0.001"), scratch)
     again = batch.pair_profile_snapshot(spark, str(data_root / "sf0.001"), scratch)
     assert again.count() == first.select("entity_id", "instrument_id").distinct().count() > 0
+
+
+def test_gzipped_export_reads_back_whole(spark, data_root, scratch):
+    reports = spark.read.parquet(str(data_root / "sf0.001" / "trade_reports.parquet"))
+    write_trade_reports(reports, f"{scratch}/zipped", compression="gzip")
+    back = spark.read.text(f"{scratch}/zipped").withColumn("file", F.input_file_name())
+    lines = trade_report_lines(reports).select("line")
+    assert back.where("file not like '%.gz'").isEmpty()
+    assert back.select("value").exceptAll(lines).isEmpty() and lines.exceptAll(back.select("value")).isEmpty()
+
+
+def test_the_export_job_writes_gzipped_files(spark, data_root):
+    files = batch.trade_report_export(spark, str(data_root / "sf0.001")).inputFiles()
+    assert files and all(f.endswith(".gz") for f in files)
