@@ -67,3 +67,10 @@ def test_without_examples_of_both_outcomes(spark):
     assert train_follow_up(none, history) == FollowUpModel({}, 0.0)
     asked = spark.createDataFrame([("1", 1, "A", DAY)], REQUESTS)
     assert score_follow_up(asked, history, train_follow_up(asked, history)).first().score < 0.01
+
+
+def test_the_trading_days_are_not_multiplied(spark):
+    history = spark.createDataFrame([(1, "A", 5, 1.0, 1, DAY)], HISTORY)
+    plan = followed(spark.createDataFrame([("r", 1, "A", DAY)], REQUESTS), history)._jdf.queryExecution().executedPlan().toString()
+    spread = [line for line in plan.splitlines() if "Generate explode(" in line]
+    assert len(spread) == 1 and "request_date" in spread[0]

@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -27,23 +27,27 @@ PLAIN = ("buy_pct_week", "buy_pct_month")
 def followed(requests: DataFrame, history: DataFrame, date_col: str = "request_date", *, days: int = DAYS) -> DataFrame:
     """Add ``followed``: whether the request's entity traded its instrument 1 to ``days`` days after ``date_col``.
 
-    Null keys and dates never are. Each trading day marks the days before it, so requests meet no single trades.
+    Null keys and dates never are. The days after each request are looked up among the trading days of its key, so requests
+    meet no single trades, and a long history is not multiplied.
     """
     keys = list(PAIR_KEYS)
     traded = history.select(*keys, "trade_date").dropna().distinct()
-    before = F.explode(F.sequence(F.date_sub("trade_date", days), F.date_sub("trade_date", 1)))
-    marked = traded.select(*keys, before.alias(date_col)).distinct().withColumn("followed", F.lit(True))
+    after = F.explode(F.sequence(F.date_add(date_col, 1), F.date_add(date_col, days))).alias("trade_date")
+    asked = requests.select(*keys, date_col).dropna().distinct().select(*keys, date_col, after)
+    marked = asked.join(traded, [*keys, "trade_date"]).select(*keys, date_col).distinct().withColumn("followed", F.lit(True))
     found = requests.join(marked, [*keys, date_col], "left")
     return found.select(*[F.col(c) for c in requests.columns], F.coalesce("followed", F.lit(False)).alias("followed"))
 
 
-def _features() -> dict[str, Column]:
-    found = {c: F.col(c).cast("double") for c in PLAIN}
-    for c in METRIC_COLUMNS:
-        if c not in PLAIN:
-            found[c] = F.signum(F.col(c).cast("double")) * F.log1p(F.abs(F.col(c).cast("double")))
-    found["rate_week_to_year"] = F.log1p(52.0 * F.col("trades_week")) - F.log1p(F.col("trades_year").cast("double"))
-    return found
+SCALED = tuple(c for c in METRIC_COLUMNS if c not in PLAIN)
+FEATURES = (*PLAIN, *SCALED, "rate_week_to_year")
+
+
+def _features() -> Column:
+    """The FEATURES of an enriched request as an array. Its functions keep the code that Spark makes for a row short."""
+    plain, scaled = (F.array(*[F.col(c).cast("double") for c in names]) for names in (PLAIN, SCALED))
+    rate = F.log1p(52.0 * F.col("trades_week")) - F.log1p(F.col("trades_year").cast("double"))
+    return F.concat(plain, F.transform(scaled, lambda x: F.signum(x) * F.log1p(F.abs(x))), F.array(rate))
 
 
 @dataclass(frozen=True)
@@ -55,10 +59,9 @@ class FollowUpModel:
 
     def score(self) -> Column:
         """The chance that an enriched request is followed, 0 to 1."""
-        total = F.lit(self.start)
-        for name, feature in _features().items():
-            if self.weights.get(name):
-                total = total + F.lit(self.weights[name]) * feature
+        weights = F.array(*[F.lit(float(self.weights.get(name, 0.0))) for name in FEATURES])
+        parts = F.zip_with(_features(), weights, lambda feature, weight: feature * weight)
+        total = F.aggregate(parts, F.lit(float(self.start)), lambda so_far, part: so_far + part)
         return 1 / (1 + F.exp(-F.greatest(F.least(total, F.lit(30.0)), F.lit(-30.0))))
 
 
@@ -70,17 +73,16 @@ def train_follow_up(requests: DataFrame, history: DataFrame, date_col: str = "re
     """
     known = followed(requests.where(F.col(date_col).isNotNull()), history, date_col, days=days)
     known = enrich_as_of(known, history, date_col)
-    rows = known.select(F.col("followed").cast("double").alias("label"), *[f.alias(n) for n, f in _features().items()]).persist()
+    rows = known.select(F.col("followed").cast("double").alias("label"), _features().alias("features")).persist()
     try:
         total, positive = rows.agg(F.count("*"), F.sum("label")).first()
         if not total:
             return FollowUpModel({}, 0.0)
         if positive in (0, total):
             return FollowUpModel({}, 30.0 if positive else -30.0)
-        names = list(_features())
-        vectors = VectorAssembler(inputCols=names, outputCol="features").transform(rows)
+        vectors = rows.select("label", array_to_vector("features").alias("features"))
         fitted = LogisticRegression(regParam=PENALTY, maxIter=ROUNDS).fit(vectors)
-        return FollowUpModel(dict(zip(names, map(float, fitted.coefficients), strict=True)), float(fitted.intercept))
+        return FollowUpModel(dict(zip(FEATURES, map(float, fitted.coefficients), strict=True)), float(fitted.intercept))
     finally:
         rows.unpersist()
 
