Month-end profiles: sort what changes, not a row per month end

Symptom: pair_profile_month_ends spilled to disk, because each task held a row per pair and month end for every day that it read.
Evidence: 2.5 million reports became 17.7 million grouped rows and 520 MB shuffled, up to 294 MB read by one task. Over 25 million (8 tasks, 6 GB heap) 26.7 GB were spilled from memory, 3.7 GB on disk, until the run was stopped unfinished at 330 s.
Fix: a day's trades join a pair's totals once and leave those of the month and the year once. Only these changes are sorted; totals hold until the next change, and the rows per month end are made last.
Effect: at 1 GB of input CPU 1206 -> 540 s, shuffle 3.67 -> 2.32 GB, spill 3.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 82 -> 12 s, peak JVM execution memory of a task 1007 -> 302 MB; at 6 GB of input CPU 4689 -> 1788 s, shuffle 20.33 -> 11.35 GB, spill 15.70 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 64 -> 14 s, peak JVM execution memory of a task 1778 -> 403 MB; with hot keys, at 1 GB of input CPU 962 -> 457 s, shuffle 2.85 -> 1.83 GB, spill 2.07 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 59 -> 12 s, peak JVM execution memory of a task 872 -> 302 MB.

@@ -1,16 +1,16 @@
 """Roll-ups of the trade history: per day, per month, per entity, and metric series over many valuation dates.
 
-Everything here is a grouped aggregate. Distinct counts are done in two levels (first group by the counted key
+Nearly everything here is a grouped aggregate. Distinct counts are done in two levels (first group by the counted key
 as well, then count the groups), so a hot entity or instrument is pre-aggregated before the second shuffle.
-Series over many valuation dates spread each daily row to the few valuation dates whose lookback contains it
-(at most 13 month ends, or 32 days), which keeps them exact for calendar months of any length.
+The daily series spreads each daily row to the at most 32 days whose lookback contains it; month-end profiles keep running
+totals of what enters and leaves each lookback. Both are exact for calendar months of any length.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trade_context.functions.dates import Lookback, as_date_column
@@ -107,36 +107,59 @@ def month_ends(first: dt.date, last: dt.date) -> list[dt.date]:
     return out
 
 
+def _month_number(day: Column) -> Column:
+    return F.year(day) * 12 + F.month(day)
+
+
+def _month_out_of_reach(day: Column, months: int) -> Column:
+    """Number of the first month whose end no longer looks back to ``day`` over ``months`` calendar months."""
+    end = F.last_day(F.add_months(day, months))
+    return _month_number(day) + F.when(F.add_months(end, -months) <= day, months + 1).otherwise(months)
+
+
+def _change(at: Column, *, month: int = 0, year: int = 0) -> Column:
+    """What a day's trades add to the totals of the month and year lookbacks (1), or take from them (-1)."""
+    return F.struct(
+        at.alias("at"),
+        (F.col("trades") * month).alias("trades_month"),
+        (F.col("qty_sum") * month).alias("volume_month"),
+        (F.col("buys") * month).alias("_buys"),
+        (F.col("sells") * month).alias("_sells"),
+        (F.col("trades") * year).alias("trades_year"),
+        (F.col("qty_sum") * year).alias("volume_year"),
+    )
+
+
 def pair_profile_month_ends(history: DataFrame, *, first: dt.date, last: dt.date) -> DataFrame:
     """Point-in-time month and year pair metrics at every month end from ``first`` to ``last``.
 
     For each month end D and pair: trades and volume over [D minus one month, D] and [D minus 12 months, D], and
-    the month's buy percentage. One row per (D, pair) with a trade in the year. Each daily row is sent to the up to
-    13 month ends whose year contains it, then summed per (D, pair).
+    the month's buy percentage. One row per (D, pair) with a trade in the year.
+
+    A day's trades join the pair's totals at the end of their month, then leave those of the month and of the year. Totals
+    hold from one such change to the next, so only the changes are sorted, and rows per month end are made last.
     """
-    daily = pair_day_rollup(history)
+    pair, day = ["entity_id", "instrument_id"], F.col("trade_date")
     lo, hi = F.lit(first).cast("date"), F.lit(last).cast("date")
-    spread = daily.select(
-        "*", F.explode(F.sequence(F.lit(0), F.lit(12))).alias("_k")
-    ).withColumn("as_of", F.last_day(F.add_months(F.col("trade_date"), F.col("_k"))))
-    day = F.col("trade_date")
-    spread = spread.where(
-        (F.col("as_of") >= lo) & (F.col("as_of") <= hi) & (F.add_months(F.col("as_of"), -12) <= day)
-    ).withColumn("_in_month", F.add_months(F.col("as_of"), -1) <= day)
-    zero = F.lit(0).cast("bigint")
-    in_month = F.col("_in_month")
-    agg = spread.groupBy("as_of", "entity_id", "instrument_id").agg(
-        F.coalesce(F.sum(F.when(in_month, F.col("trades"))), zero).alias("trades_month"),
-        F.coalesce(F.sum(F.when(in_month, F.col("qty_sum"))), zero).alias("volume_month"),
-        F.sum("trades").alias("trades_year"),
-        F.sum("qty_sum").alias("volume_year"),
-        F.coalesce(F.sum(F.when(in_month, F.col("buys"))), zero).alias("_buys"),
-        F.coalesce(F.sum(F.when(in_month, F.col("sells"))), zero).alias("_sells"),
-    )
-    return agg.where(F.col("trades_year") > 0).select(
-        "as_of",
-        "entity_id",
-        "instrument_id",
+    begin, end = _month_number(lo), _month_number(F.date_add(hi, 1))
+    joins = _change(_month_number(day), month=1, year=1)
+    leaves_month = _change(_month_out_of_reach(day, 1), month=-1)
+    leaves_year = _change(_month_out_of_reach(day, 12), year=-1)
+    changes = pair_day_rollup(history).select(*pair, F.inline(F.array(joins, leaves_month, leaves_year))).where(F.col("at") < end)
+    # Within a month old trades leave before new ones join, so that no running total is larger than the totals returned.
+    in_order = Window.partitionBy(*pair).orderBy("at", "trades_year")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    measures = ("trades_month", "volume_month", "trades_year", "volume_year", "_buys", "_sells")
+    totals = changes.select(
+        *pair,
+        F.greatest("at", begin).alias("_from"),
+        F.coalesce(F.lead("at").over(in_order), end).alias("_until"),
+        *[F.sum(c).over(so_far).alias(c) for c in measures],
+    ).where((F.col("_from") < F.col("_until")) & (F.col("trades_year") > 0))
+    each = totals.select("*", F.explode(F.sequence(F.col("_from"), F.col("_until") - 1)).alias("_month"))
+    return each.select(
+        F.last_day(F.add_months(lo, F.col("_month") - begin)).alias("as_of"),
+        *pair,
         "trades_month",
         "volume_month",
         "trades_year",
